@@ -13,6 +13,7 @@ from collections.abc import Iterable
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions.porter import porter_stem
 
@@ -59,12 +60,12 @@ def is_stopword(token: Column, stopwords: Iterable[str]) -> Column:
     return token.isin(words) if words else F.lit(False)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _stem_series(words: pd.Series) -> pd.Series:
     return words.map(porter_stem)
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(T.ArrayType(T.StringType()))
 def _stem_arrays(arrays: pd.Series) -> pd.Series:
     return arrays.map(lambda a: None if a is None else [porter_stem(w) for w in a])
 
