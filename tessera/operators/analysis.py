@@ -17,9 +17,12 @@ from tessera.functions import text
 FIELDS = ("title", "body")
 
 
-def _field_tokens(documents: DataFrame, stopwords: Iterable[str] | None) -> DataFrame:
-    """doc_id plus one token array per field (title tokens empty for a null title)."""
-    cols = [F.col("doc_id")]
+def field_tokens(documents: DataFrame, stopwords: Iterable[str] | None,
+                 keep: Iterable[str] = ("doc_id",)) -> DataFrame:
+    """The ``keep`` columns plus one array of non-stopword tokens per field
+    (``title_tokens``, ``body_tokens``; empty for a null title). Every count and
+    posting of a document can be derived from these two arrays."""
+    cols = [F.col(c) for c in keep]
     for field in FIELDS:
         toks = text.tokens(F.col(field))
         if stopwords is not None:
@@ -28,6 +31,29 @@ def _field_tokens(documents: DataFrame, stopwords: Iterable[str] | None) -> Data
     return documents.select(*cols)
 
 
+def lengths_from_tokens(analysed: DataFrame) -> DataFrame:
+    """(doc_id, title, title_terms, body_terms, doc_length) from ``field_tokens``."""
+    return analysed.select(
+        "doc_id", "title", F.size("title_tokens").alias("title_terms"),
+        F.size("body_tokens").alias("body_terms"),
+        (F.size("title_tokens") + F.size("body_tokens")).cast("long").alias("doc_length"))
+
+
+def counts_from_tokens(analysed: DataFrame) -> DataFrame:
+    """(doc_id, token, n) from ``field_tokens``: title and body weighted equally."""
+    occurrences = analysed.select(
+        "doc_id", F.explode(F.concat("title_tokens", "body_tokens")).alias("token"))
+    return occurrences.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("n"))
+
+
+def postings_from_counts(counts: DataFrame, dictionary: DataFrame,
+                         broadcast_limit: int | None = None) -> DataFrame:
+    """(doc_id, term, tf): token counts stemmed through the dictionary; counts of
+    tokens sharing a stem are summed."""
+    stemmed = join_dictionary(counts, dictionary, broadcast_limit)
+    return stemmed.groupBy("doc_id", "term").agg(F.sum("n").alias("tf"))
+
+
 def tokenize_corpus(documents: DataFrame) -> DataFrame:
     """(doc_id, field, pos, token): every kept token in text order; pos counts kept
     tokens from 0 within the field. Null titles give no rows."""
@@ -69,23 +95,14 @@ def analyze_documents(documents: DataFrame, stopwords: Iterable[str]) -> DataFra
     """(doc_id, title, title_terms, body_terms, doc_length) for every document,
     untitled and empty ones included. Stemming maps each token to exactly one term,
     so counts are taken before it."""
-    cols = [F.col("doc_id"), F.col("title")]
-    for field in FIELDS:
-        toks = text.without_stopwords(text.tokens(F.col(field)), stopwords)
-        cols.append(F.size(toks).alias(f"{field}_terms"))
-    counted = documents.select(*cols)
-    return counted.withColumn("doc_length",
-                              (F.col("title_terms") + F.col("body_terms")).cast("long"))
+    return lengths_from_tokens(field_tokens(documents, stopwords, ("doc_id", "title")))
 
 
 def token_counts(documents: DataFrame, stopwords: Iterable[str]) -> DataFrame:
     """(doc_id, token, n): occurrences of each non-stopword token per document,
     title and body together. Documents arrive partitioned by doc_id, so this
     aggregation needs no shuffle of its own."""
-    per_field = _field_tokens(documents, stopwords)
-    occurrences = per_field.select(
-        "doc_id", F.explode(F.concat("title_tokens", "body_tokens")).alias("token"))
-    return occurrences.groupBy("doc_id", "token").agg(F.count(F.lit(1)).alias("n"))
+    return counts_from_tokens(field_tokens(documents, stopwords))
 
 
 def term_frequencies(documents: DataFrame, stopwords: Iterable[str], stemming: bool = True,
@@ -96,8 +113,7 @@ def term_frequencies(documents: DataFrame, stopwords: Iterable[str], stemming: b
     counts = token_counts(documents, stopwords)
     if dictionary is None:
         dictionary = text.stem_dictionary(counts, "token", stemming)
-    stemmed = join_dictionary(counts, dictionary, broadcast_limit)
-    return stemmed.groupBy("doc_id", "term").agg(F.sum("n").alias("tf"))
+    return postings_from_counts(counts, dictionary, broadcast_limit)
 
 
 def analyze_queries(queries: DataFrame, stopwords: Iterable[str],

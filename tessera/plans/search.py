@@ -60,26 +60,29 @@ def _keep(settings: SearchSettings):
 class Corpus:
     """Analysed corpus: clean documents, their lengths, postings and statistics."""
 
-    documents: DataFrame     # doc_id, title, published_date, n_blocks, n_versions, body, n_paragraphs
+    documents: DataFrame     # doc_id, title, published_date, n_blocks, n_versions
     quarantine: DataFrame    # record columns + reason
     lengths: DataFrame       # doc_id, title, title_terms, body_terms, doc_length
     postings: DataFrame      # doc_id, term, tf
 
 
+DOCUMENT_COLUMNS = ("doc_id", "title", "published_date", "n_blocks", "n_versions")
+
+
 def analyse_corpus(spark: SparkSession, records: DataFrame, settings: SearchSettings) -> Corpus:
+    """Clean, tokenise and index a feed. Two tables are materialised: the per-id
+    resolution (shared by documents and quarantine) and the per-document token
+    arrays (shared by lengths, the stem dictionary and postings)."""
     keep = _keep(settings)
     documents, quarantine = clean_articles(records, settings.n_paragraphs,
-                                           settings.paragraph_separator)
-    documents = keep(documents)
-    words = settings.words(spark)
-    lengths = analysis.analyze_documents(documents, words)
-    counts = analysis.token_counts(documents, words)
+                                           settings.paragraph_separator, materialize=keep)
+    analysed = keep(analysis.field_tokens(documents, settings.words(spark), DOCUMENT_COLUMNS))
+    lengths = analysis.lengths_from_tokens(analysed)
+    counts = analysis.counts_from_tokens(analysed)
     dictionary = keep(text.stem_dictionary(counts, "token", settings.stemming))
-    postings = analysis.term_frequencies(
-        documents, words, settings.stemming,
-        broadcast_limit=settings.broadcast_limit if settings.materialize else None,
-        dictionary=dictionary)
-    return Corpus(documents, quarantine, lengths, postings)
+    postings = analysis.postings_from_counts(
+        counts, dictionary, settings.broadcast_limit if settings.materialize else None)
+    return Corpus(analysed.select(*DOCUMENT_COLUMNS), quarantine, lengths, postings)
 
 
 @dataclass
@@ -162,8 +165,7 @@ def run_search(spark: SparkSession, records: DataFrame, query_lines: DataFrame,
     corpus, result = search(spark, records, query_lines, settings)
     result.hits.write.mode("errorifexists").parquet(f"{out}/hits")
     hits = spark.read.parquet(f"{out}/hits")
-    corpus.lengths.join(corpus.documents.select("doc_id", "published_date", "n_blocks",
-                                                "n_versions"), "doc_id") \
+    corpus.lengths.join(corpus.documents.drop("title"), "doc_id") \
         .write.mode("errorifexists").parquet(f"{out}/documents")
     corpus.quarantine.write.mode("errorifexists").parquet(f"{out}/quarantine")
     reports.write_reports(reports.ranking_report(result.queries, hits), f"{out}/reports")

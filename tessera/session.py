@@ -61,7 +61,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy
-    (reliable: survives the loss of executors, unlike a local checkpoint)."""
+    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
+
+    The copy is reliable (it survives the loss of executors, unlike a local
+    checkpoint) and keeps the frame's partitioning. The frame is persisted while the
+    checkpoint is written, so its plan runs once rather than once for the count and
+    again for the checkpoint files.
+    """
+    from pyspark import StorageLevel
+
     shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = df.checkpoint(eager=True)
+    df.unpersist()
+    return written

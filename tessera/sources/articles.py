@@ -84,8 +84,11 @@ def project_records(records: DataFrame, n_paragraphs: int = LEAD_PARAGRAPHS,
     )
 
 
-def resolve_versions(projected: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Documents and conflicting ids from ``project_records`` rows (copies allowed)."""
+def resolve_versions(projected: DataFrame, materialize=None) -> tuple[DataFrame, DataFrame]:
+    """Documents and conflicting ids from ``project_records`` rows (copies allowed).
+
+    ``materialize`` (for example ``DataFrame.checkpoint``) is applied to the per-id
+    result, so documents and conflicting ids share one computation."""
     versions = projected.groupBy("id", "published_date", "fp").agg(F.any_value("doc").alias("doc"))
     per_date = versions.groupBy("id", "published_date").agg(
         F.count(F.lit(1)).alias("n_at_date"), F.any_value("doc").alias("doc"))
@@ -94,6 +97,8 @@ def resolve_versions(projected: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.max_by(F.struct("published_date", "n_at_date", "doc"), date_key).alias("w"),
         F.sum("n_at_date").alias("n_versions"),
     )
+    if materialize is not None:
+        per_id = materialize(per_id)
     conflicting = per_id.where(F.col("w.n_at_date") > 1).select("id")
     documents = per_id.where(F.col("w.n_at_date") == 1).select(
         F.col("id").alias("doc_id"),
@@ -125,7 +130,7 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def clean_articles(records: DataFrame, n_paragraphs: int = LEAD_PARAGRAPHS,
-                   sep: str = "") -> tuple[DataFrame, DataFrame]:
+                   sep: str = "", materialize=None) -> tuple[DataFrame, DataFrame]:
     """Reduce feed records to documents and a quarantine of unusable records.
 
     documents: doc_id, title, published_date, n_blocks, n_versions, body, n_paragraphs.
@@ -134,7 +139,8 @@ def clean_articles(records: DataFrame, n_paragraphs: int = LEAD_PARAGRAPHS,
     the id is quarantined. quarantine: the record columns plus ``reason``
     ('null id' or 'conflicting versions').
     """
-    documents, conflicting = resolve_versions(project_records(records, n_paragraphs, sep))
+    documents, conflicting = resolve_versions(project_records(records, n_paragraphs, sep),
+                                              materialize)
     return documents, quarantine_records(records, conflicting)
 
 
