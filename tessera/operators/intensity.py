@@ -114,3 +114,23 @@ def intensity_quantiles(slabs: DataFrame, quantiles: Sequence[float] = QUANTILES
     return per_group.select("case_id", "channel", F.posexplode("vals").alias("i", "value")) \
         .select("case_id", "channel", F.element_at(F.array(*[F.lit(q) for q in qs]),
                                                    F.col("i") + 1).alias("q"), "value")
+
+
+# ---- the same normalisations on voxel frames (after geometry has moved voxels) -----
+
+def zscore_voxels(voxels: DataFrame) -> DataFrame:
+    """``zscore_nonzero`` on (case_id, channel, x, y, z, value) rows."""
+    valid = ~F.isnan("value") & (F.col("value") != 0)
+    stats = voxels.where(valid).groupBy("case_id", "channel").agg(
+        F.avg("value").alias("_mean"), F.stddev_pop("value").alias("_sd"))
+    sd = F.when(F.col("_sd") == 0, F.lit(1.0)).otherwise(F.col("_sd"))
+    joined = voxels.join(stats, ["case_id", "channel"], "left")
+    return joined.withColumn("value", F.when(valid, (F.col("value") - F.col("_mean")) / sd)
+                             .otherwise(F.col("value"))).select(voxels.columns)
+
+
+def jitter_voxels(voxels: DataFrame, scale: float = 0.1, shift: float = 0.1, seed: int = 0) -> DataFrame:
+    """``jitter_intensity`` on voxel rows."""
+    a = (uniform(seed, F.col("case_id"), "scale") * 2 - 1) * scale
+    b = (uniform(seed, F.col("case_id"), "shift") * 2 - 1) * shift
+    return voxels.withColumn("value", F.col("value") * (1 + a) + b)
