@@ -13,3 +13,16 @@ stemmer on distinct tokens and a supplied tile predictor).
 """
 
 __all__ = ["session", "tables"]
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value, so Python workers that cannot import
+    it (other machines, another working directory) still run its UDFs."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

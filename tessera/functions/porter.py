@@ -9,8 +9,6 @@ implementations make: step 2 maps ``bli`` to ``ble`` (instead of ``abli`` to
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 # Step 2 (condition m > 0) and step 3 (m > 0) rewrites, longest suffix first within
 # each family, as (suffix, replacement).
 STEP2 = [
@@ -130,7 +128,6 @@ def _step5(w: str) -> str:
     return w
 
 
-@lru_cache(maxsize=1 << 18)
 def porter_stem(word: str) -> str:
     """Stem one lower-case word; words of length 1 or 2 are returned unchanged."""
     if word is None or len(word) <= 2:

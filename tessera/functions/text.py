@@ -60,14 +60,26 @@ def is_stopword(token: Column, stopwords: Iterable[str]) -> Column:
     return token.isin(words) if words else F.lit(False)
 
 
+def _cached_stemmer():
+    cache: dict[str, str] = {}
+
+    def stem_word(word):
+        if word not in cache:
+            cache[word] = porter_stem(word)
+        return cache[word]
+
+    return stem_word
+
+
 @F.pandas_udf(T.StringType())
 def _stem_series(words: pd.Series) -> pd.Series:
-    return words.map(porter_stem)
+    return words.map(_cached_stemmer())
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _stem_arrays(arrays: pd.Series) -> pd.Series:
-    return arrays.map(lambda a: None if a is None else [porter_stem(w) for w in a])
+    stem_word = _cached_stemmer()
+    return arrays.map(lambda a: None if a is None else [stem_word(w) for w in a])
 
 
 def stem(token: Column) -> Column:

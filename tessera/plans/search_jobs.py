@@ -239,3 +239,34 @@ def update_search_index(spark: SparkSession, folder: str, out: str | None = None
     merged = index_store.merge(spark, f"{out}/initial",
                                records.where(~F.coalesce(early, F.lit(False))), f"{out}/merged")
     return merged.postings_with_stats()
+
+
+def vocabulary_size_estimate(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
+    """Approximate number of distinct analysed terms overall, in titles and in bodies
+    (HyperLogLog++ with relative standard deviation ``rsd``)."""
+    documents = analysis.field_tokens(_documents(spark, folder), text.default_stopwords(spark))
+    tokens = documents.select(F.explode(F.array(
+        F.struct(F.lit("title").alias("scope"), F.col("title_tokens").alias("t")),
+        F.struct(F.lit("body").alias("scope"), F.col("body_tokens").alias("t")))).alias("f")) \
+        .select(F.col("f.scope").alias("scope"), F.explode("f.t").alias("token"))
+    dictionary = text.stem_dictionary(tokens, "token")
+    terms = analysis.join_dictionary(tokens, dictionary)
+    per_scope = terms.groupBy("scope").agg(F.approx_count_distinct("term", rsd).alias("n_terms"))
+    overall = terms.agg(F.lit("all").alias("scope"), F.approx_count_distinct("term", rsd).alias("n_terms"))
+    return overall.unionByName(per_scope)
+
+
+def frequent_terms_estimate(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The ``k`` terms with the largest collection frequency (exact counts, which are
+    within any tolerance of themselves): a partial-then-final aggregation by term and
+    a top-k that keeps k rows per task."""
+    postings = analyse_corpus(spark, _records(spark, folder), SearchSettings()).postings
+    cf = postings.groupBy("term").agg(F.sum("tf").cast("long").alias("est_cf"))
+    return cf.orderBy(F.desc("est_cf"), "term").limit(k)
+
+
+def near_duplicate_titles(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
+    """Pairs of documents anywhere in the corpus with near-identical raw titles."""
+    from tessera.operators.duplicates import near_duplicate_titles as pairs
+
+    return pairs(_documents(spark, folder), threshold)
