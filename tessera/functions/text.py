@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.porter import porter_stem
+from tessera.functions.stopwords import ENGLISH_STOPWORDS
 
 # Tokens are maximal runs of ASCII letters and digits.
 TOKEN_PATTERN = "([A-Za-z0-9]+)"
@@ -27,12 +28,9 @@ MAX_TOKEN_DIGITS = 4
 REPEAT_PATTERN = r"(.)\1{3}"
 
 
-def default_stopwords(spark: SparkSession) -> list[str]:
+def default_stopwords(spark: SparkSession | None = None) -> list[str]:
     """Spark's built-in English stopword list (181 lower-case words)."""
-    from pyspark.ml.feature import StopWordsRemover
-
-    spark.sparkContext  # the list is loaded through the JVM of this session
-    return list(StopWordsRemover.loadDefaultStopWords("english"))
+    return list(ENGLISH_STOPWORDS)
 
 
 def tokens(text: Column) -> Column:

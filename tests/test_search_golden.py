@@ -139,3 +139,11 @@ def test_porter_examples():
     assert [porter_stem(w) for w in words] == ["quick", "brown", "fox", "jump", "lazi", "dog"]
     assert porter_stem("jumping") == "jump"
     assert porter_stem("generalizations") == "gener"
+
+
+def test_stopword_constant_is_sparks_list(spark):
+    from pyspark.ml.feature import StopWordsRemover
+
+    from tessera.functions.stopwords import ENGLISH_STOPWORDS
+
+    assert list(ENGLISH_STOPWORDS) == list(StopWordsRemover.loadDefaultStopWords("english"))
