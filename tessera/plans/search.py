@@ -142,15 +142,20 @@ STAGES = ("query_lines", "queries", "records", "quarantined", "documents", "voca
 
 def stage_counts(spark: SparkSession, records: DataFrame, query_lines: DataFrame,
                  corpus: Corpus, result: SearchResult, hits: DataFrame | None = None) -> DataFrame:
-    """(stage, n_rows) for each stage of a search; small, built on the driver."""
+    """(stage, n_rows) for each stage of a search, computed in one job (a union of
+    single-row counts)."""
     frames = {
         "query_lines": query_lines, "queries": result.queries, "records": records,
         "quarantined": corpus.quarantine, "documents": corpus.documents,
         "vocabulary": result.vocabulary, "matching_postings": result.matching,
         "candidates": result.candidates, "hits": hits if hits is not None else result.hits,
     }
-    rows = [(stage, int(frames[stage].count())) for stage in STAGES]
-    return spark.createDataFrame(rows, "stage string, n_rows bigint")
+    counts = [frames[stage].agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(stage).alias("stage"), "n_rows") for stage in STAGES]
+    result = counts[0]
+    for part in counts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def run_search(spark: SparkSession, records: DataFrame, query_lines: DataFrame, out: str,
