@@ -25,10 +25,19 @@ def _rank_window() -> Window:
 
 def rank_documents(scores: DataFrame, documents: DataFrame) -> DataFrame:
     """(query, rank, doc_id, score, title): every candidate of every query, ranked
-    from 1; -Infinity and negative scores included; title may be null."""
+    from 1; -Infinity and negative scores included; title may be null.
+
+    Candidates are numbered in one total order (query, score descending, doc_id)
+    over range partitions, and each query's first position is subtracted, so a query
+    with a huge candidate list is spread over many tasks instead of one window."""
+    from tessera.functions.positions import with_positions
+
     keyed = (scores.join(documents.select("doc_id", "title"), "doc_id")
              .withColumn("score_key", order_key(F.col("score"))))
-    ranked = keyed.withColumn("rank", F.row_number().over(_rank_window()))
+    numbered = with_positions(keyed, [F.col("query"), F.desc("score_key"), F.col("doc_id")])
+    starts = numbered.groupBy("query").agg(F.min("position").alias("_start"))
+    ranked = numbered.join(starts, "query").withColumn(
+        "rank", (F.col("position") - F.col("_start") + 1).cast("int"))
     return ranked.select("query", "rank", "doc_id", "score", "title")
 
 

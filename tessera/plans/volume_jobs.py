@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera import tables
 from tessera.operators import (cohort, evaluation, geometry, inference, intensity, labels, masks,
-                               slices, training_logs)
+                               slab_geometry, slices, training_logs)
 from tessera.functions.positions import with_positions
 from tessera.session import checkpointed, run_folder
 from tessera.sources import volumes
@@ -344,20 +344,20 @@ def _grids(spark, folder):
 
 def reorient(spark: SparkSession, folder: str) -> DataFrame:
     """Image voxels permuted and flipped to RAS orientation."""
-    return geometry.reorient(_voxels(_images(spark, folder)), _grids(spark, folder))
+    return _voxels(slab_geometry.reorient_slabs(_images(spark, folder), _grids(spark, folder)))
 
 
 def resample_spacing(spark: SparkSession, folder: str,
                      spacing: Sequence[float] = (1.0, 1.0, 1.0)) -> DataFrame:
     """Reoriented image voxels resampled to ``spacing`` mm by linear interpolation."""
     grids = _grids(spark, folder)
-    oriented = geometry.reorient(_voxels(_images(spark, folder)), grids)
-    return geometry.resample_spacing(oriented, geometry.orientation(grids), spacing, "linear")
+    oriented = slab_geometry.reorient_slabs(_images(spark, folder), grids)
+    return _voxels(slab_geometry.resample_slabs(oriented, geometry.orientation(grids), spacing, "linear"))
 
 
 def resize_volumes(spark: SparkSession, folder: str, shape: Sequence[int] = (240, 240, 160)) -> DataFrame:
     """Image voxels resized to ``shape`` by box averaging."""
-    return geometry.resize_volumes(_voxels(_images(spark, folder)), _grids(spark, folder), shape)
+    return _voxels(slab_geometry.resize_slabs(_images(spark, folder), _grids(spark, folder), shape))
 
 
 def random_crop(spark: SparkSession, folder: str, size: Sequence[int] = (224, 224, 144),

@@ -147,3 +147,18 @@ def test_stopword_constant_is_sparks_list(spark):
     from tessera.functions.stopwords import ENGLISH_STOPWORDS
 
     assert list(ENGLISH_STOPWORDS) == list(StopWordsRemover.loadDefaultStopWords("english"))
+
+
+def test_rank_documents_matches_a_window(spark):
+    from pyspark.sql import Window
+
+    rows = [(f"q{q}", f"d{d:03d}", float((d * 7 + q) % 5) if d % 9 else float("-inf"))
+            for q in range(3) for d in range(40 + 30 * q)]
+    scores = spark.createDataFrame(rows, "query string, doc_id string, score double").repartition(5)
+    docs = spark.createDataFrame([(f"d{d:03d}", None if d % 4 == 0 else f"t{d}") for d in range(100)],
+                                 "doc_id string, title string")
+    got = ranking.rank_documents(scores, docs)
+    w = Window.partitionBy("query").orderBy(F.desc(F.round("score", 9)), "doc_id")
+    want = scores.withColumn("rank", F.row_number().over(w))
+    key = lambda df: sorted((r.query, r.rank, r.doc_id) for r in df.collect())
+    assert key(got) == key(want)

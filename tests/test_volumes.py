@@ -228,3 +228,38 @@ def test_reorient_flips_negative_axes(spark):
     assert out[(2, 0, 0)] == 0.0 and out[(0, 1, 3)] == 0.0 + 100 * 2 + 10 * 3 + 1
     o = geometry.orientation(g).first()
     assert (o.nx, o.ny, o.nz) == (3, 2, 4) and o.spacing == [1.0, 2.0, 1.5]
+
+
+def test_slab_geometry_equals_voxel_geometry(spark):
+    from tessera.operators import slab_geometry
+
+    rng = np.random.default_rng(7)
+    nx, ny, nz = 7, 5, 4
+    vol = rng.normal(size=(nx, ny, nz))
+    vol[2, 3, 1] = float("nan")
+    slab_rows = [("GLI_s", c, z, nx, ny, [float(vol[x, y, z] + c) for x in range(nx) for y in range(ny)])
+                 for c in range(2) for z in range(nz)]
+    slabs = spark.createDataFrame(slab_rows, "case_id string, channel int, z int, nx int, ny int, values array<double>")
+    # x and y swapped, y flipped, z flipped, non-unit spacings
+    affine = [0.0, 1.25, 0.0, 0.0, -0.9375, 0.0, 0.0, 0.0, 0.0, 0.0, -1.5, 0.0, 0.0, 0.0, 0.0, 1.0]
+    grids = spark.createDataFrame([("GLI_s", nx, ny, nz, affine)],
+                                  "case_id string, nx int, ny int, nz int, affine array<double>")
+    voxels = explode_slabs(slabs, "values", ["case_id", "channel"])
+    oriented = geometry.orientation(grids)
+
+    def as_dict(df):
+        return {(r.channel, r.x, r.y, r.z): r.value for r in df.collect()}
+
+    def same(a, b):
+        assert a.keys() == b.keys()
+        for k in a:
+            assert (np.isnan(a[k]) and np.isnan(b[k])) or a[k] == pytest.approx(b[k], rel=1e-9, abs=1e-9)
+
+    re_slabs = slab_geometry.reorient_slabs(slabs, grids)
+    same(as_dict(explode_slabs(re_slabs, "values", ["case_id", "channel"])),
+         as_dict(geometry.reorient(voxels, grids)))
+    same(as_dict(explode_slabs(slab_geometry.resample_slabs(re_slabs, oriented), "values", ["case_id", "channel"])),
+         as_dict(geometry.resample_spacing(geometry.reorient(voxels, grids), oriented)))
+    plain = grids.select("case_id", "nx", "ny", "nz")
+    same(as_dict(explode_slabs(slab_geometry.resize_slabs(slabs, plain, (4, 9, 6)), "values", ["case_id", "channel"])),
+         as_dict(geometry.resize_volumes(voxels, plain, (4, 9, 6))))
