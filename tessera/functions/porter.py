@@ -2,7 +2,7 @@
 
 A small per-token helper: Spark calls it once per distinct token (see
 ``tessera.functions.text.stem_dictionary``), never per occurrence. It follows the
-published algorithm with the two changes that the widely used reference
+published algorithm with the two changes that the widely used published
 implementations make: step 2 maps ``bli`` to ``ble`` (instead of ``abli`` to
 ``able``) and adds ``logi`` to ``log``; words of one or two letters are left alone.
 """

@@ -21,8 +21,23 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
 }
 
+# Arrow batch limits for UDFs whose rows are whole image slices (up to ~0.5 MB each):
+# the row-count default (10,000 rows) would make one batch gigabytes large.
+SLICE_BATCH_CONF = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+}
+
+
+def limit_slice_batches(spark: SparkSession) -> None:
+    """Apply ``SLICE_BATCH_CONF`` to settings the session leaves unset."""
+    for key, value in SLICE_BATCH_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def build_session(master: str | None = None, app_name: str = "tessera",
                   conf: dict[str, str] | None = None) -> SparkSession:
