@@ -29,16 +29,20 @@ def near_duplicate_titles(documents: DataFrame, threshold: float = 0.5,
         .select("doc_id", "title")
     words = F.filter(F.array_distinct(F.split("title", r"\s+")),
                      lambda w: F.length(w) >= min_key_length)
-    keys = titled.select("doc_id", "title", F.explode(F.concat(
+    keys = titled.select("doc_id", F.length("title").alias("n"), F.explode(F.concat(
         F.transform(words, lambda w: F.concat(F.lit("w:"), w)),
         F.array(F.concat(F.lit("t:"), F.col("title"))))).alias("key"))
-    a = keys.select("key", F.col("doc_id").alias("doc_a"), F.col("title").alias("title_a"))
-    b = keys.select("key", F.col("doc_id").alias("doc_b"), F.col("title").alias("title_b"))
+    a = keys.select("key", F.col("doc_id").alias("doc_a"), F.col("n").alias("n_a"))
+    b = keys.select("key", F.col("doc_id").alias("doc_b"), F.col("n").alias("n_b"))
+    # Candidate pairs travel as ids and lengths only; titles are joined once per pair.
+    pairs = (a.join(b, "key").where(F.col("doc_a") < F.col("doc_b"))
+             .where(F.abs(F.col("n_a") - F.col("n_b")) < F.greatest("n_a", "n_b") * F.lit(threshold))
+             .select("doc_a", "doc_b").distinct())
+    ta = titled.select(F.col("doc_id").alias("doc_a"), F.col("title").alias("title_a"))
+    tb = titled.select(F.col("doc_id").alias("doc_b"), F.col("title").alias("title_b"))
+    candidates = pairs.join(ta, "doc_a").join(tb, "doc_b")
+    same = F.col("title_a") == F.col("title_b")
+    verified = candidates.where(same | redundant(F.col("title_a"), F.col("title_b"), threshold))
     longest = F.greatest(F.length("title_a"), F.length("title_b"))
-    candidates = (a.join(b, "key").where(F.col("doc_a") < F.col("doc_b"))
-                  .where(F.abs(F.length("title_a") - F.length("title_b")) < longest * F.lit(threshold))
-                  .select("doc_a", "doc_b", "title_a", "title_b").dropDuplicates(["doc_a", "doc_b"]))
-    verified = candidates.where(redundant(F.col("title_a"), F.col("title_b"), threshold))
-    distance = F.when(F.col("title_a") == F.col("title_b"), F.lit(0.0)) \
-        .otherwise(F.levenshtein("title_a", "title_b") / longest)
+    distance = F.when(same, F.lit(0.0)).otherwise(F.levenshtein("title_a", "title_b") / longest)
     return verified.select("doc_a", "doc_b", distance.alias("distance"))
