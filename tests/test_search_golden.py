@@ -162,3 +162,42 @@ def test_rank_documents_matches_a_window(spark):
     want = scores.withColumn("rank", F.row_number().over(w))
     key = lambda df: sorted((r.query, r.rank, r.doc_id) for r in df.collect())
     assert key(got) == key(want)
+
+
+def test_report_files(spark, golden_inputs, tmp_path):
+    import glob
+    import os
+
+    from tessera.operators import reports
+
+    records, lines = golden_inputs
+    _, result = search(spark, records, lines, SearchSettings())
+    rendered = reports.ranking_report(result.queries, result.hits)
+    by_query = {r.query: r for r in rendered.collect()}
+    assert set(by_query) == set(GOLDEN_QUERIES)
+    gold = by_query["gold"]
+    assert gold.report.splitlines()[0] == "gold"
+    assert gold.report.splitlines()[1].startswith("  1:a2 0.35012") and gold.report.endswith("Storm alert\n")
+    assert by_query["fox"].report == "fox\n"
+    assert by_query["gold bank"].file_name.startswith("gold_bank-")
+    reports.write_reports(rendered, str(tmp_path / "out"))
+    folders = glob.glob(str(tmp_path / "out" / "file_name=*"))
+    assert len(folders) == len(GOLDEN_QUERIES)
+    for folder in folders:
+        files = [f for f in os.listdir(folder) if f.startswith("part-")]
+        assert len(files) == 1
+        name = os.path.basename(folder)[len("file_name="):]
+        want = next(r.report for r in by_query.values() if r.file_name == name)
+        assert open(os.path.join(folder, files[0])).read() == want
+
+
+def test_malformed_json_line_fails_the_read(spark, tmp_path):
+    from tessera.sources.articles import read_article_json
+
+    path = tmp_path / "bad.json"
+    # a deliberately broken record, made up for the test
+    path.write_text('{"id": "x1", "title": "ok"}\n{"id": "x2", "title": \n')
+    with pytest.raises(Exception):
+        read_article_json(spark, str(path)).collect()
+    rows = read_article_json(spark, str(path), mode="DROPMALFORMED").collect()
+    assert [r.id for r in rows] == ["x1"]
