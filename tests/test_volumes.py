@@ -263,3 +263,10 @@ def test_slab_geometry_equals_voxel_geometry(spark):
     plain = grids.select("case_id", "nx", "ny", "nz")
     same(as_dict(explode_slabs(slab_geometry.resize_slabs(slabs, plain, (4, 9, 6)), "values", ["case_id", "channel"])),
          as_dict(geometry.resize_volumes(voxels, plain, (4, 9, 6))))
+
+
+def test_two_way_split(spark):
+    assert cohort.split_sizes(484, test_fraction=0.0) == {"training": 387, "validation": 97, "test": 0}
+    cases = spark.createDataFrame([(f"GBX_{i:06d}",) for i in range(11)], "case_id string")
+    counts = {r.split: r["count"] for r in cohort.split_cases(cases, 2, 0.0).groupBy("split").count().collect()}
+    assert counts == {"validation": 3, "training": 8}
