@@ -389,4 +389,5 @@ def tiled_predict(spark: SparkSession, folder: str, predictor: inference.Predict
     """Standardised volumes scored tile by tile by ``predictor`` (identity by default)."""
     voxels = _voxels(intensity.zscore_nonzero(_images(spark, folder)))
     return inference.tiled_predict(voxels, _grids(spark, folder),
-                                   predictor or inference.identity_predictor, roi, overlap)
+                                   predictor or inference.identity_predictor, roi, overlap,
+                                   in_channels=len(volumes.MODALITY_CHANNELS))
