@@ -7,11 +7,13 @@ components of all links.
 1. One pass over the texts gives each document's set size, a 128-bit fingerprint of its
    set and the hashes of its signature bands. Documents with equal sets form one class
    and go on as one.
-2. Classes that share a band are candidates. In every bucket some classes (pivots) are
-   compared with all others, on full sets; buckets whose classes have all met in one
-   component are done, pivots leave the rest, and each round has twice as many pivots.
-   So a bucket of near copies costs one comparison per class, and no link between
-   different texts is given up, however large a bucket is.
+2. Classes that share a band are candidates and are compared on full sets: each class
+   first with the smallest class it shares a bucket with, then with a few pivots of every
+   bucket in which more than one component is left. So a bucket of near copies costs a
+   few comparisons per class, never all pairs.
+   Classes still open then meet in exact buckets by their rarest shingles, which no
+   linked pair can miss. There, too, some classes (pivots) meet all others at a time,
+   until each has been a pivot or its bucket has become one component.
 3. Confirmed links are merged by distributed union-find.
 
 At a similarity of exactly 0.75 two sets miss all ``BANDS`` bands with a chance of
@@ -26,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import words as W
@@ -37,6 +39,7 @@ WIDTH = 5
 BANDS = 28
 BAND_ROWS = 4
 SLOTS = BANDS * BAND_ROWS
+PIVOTS = 16
 
 
 def superminhash(rows: np.ndarray, hashes: np.ndarray, count: int, slots: int = SLOTS) -> np.ndarray:
@@ -82,7 +85,7 @@ def shingle_sets(block: W.Block) -> tuple[np.ndarray, np.ndarray]:
     return W.distinct(rows[first], found)
 
 
-SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
 
 
 def _sketches(batches):
@@ -95,15 +98,19 @@ def _sketches(batches):
                 total = np.zeros(block.rows, np.uint64)
                 np.add.at(total, rows, W.mix(hashes ^ np.uint64(salt)))
                 prints.append(W.mix(total + sizes.astype(np.uint64)).view(np.int64))
-            signature = superminhash(rows, hashes, block.rows).reshape(block.rows * BANDS, BAND_ROWS)
+            signature = superminhash(rows, hashes, block.rows)
+            short = np.ascontiguousarray(W.mix(signature).astype(np.uint8))
+            short = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SLOTS), block.rows, [None, pa.py_buffer(short)])
+            signature = signature.reshape(block.rows * BANDS, BAND_ROWS)
             bands = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64), block.rows)
             for k in range(BAND_ROWS):
                 bands = W.mix(bands ^ signature[:, k])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).slice(block.first, block.rows), pa.array(sizes), *map(pa.array, prints),
+                 short.cast(pa.binary()),
                  pa.ListArray.from_arrays(pa.array(np.arange(0, BANDS * block.rows + 1, BANDS), pa.int32()),
                                           pa.array(bands.view(np.int64)))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                names=["doc_id", "n_shingles", "set_a", "set_b", "signature", "bands"])
 
 
 def _full_sets(batches):
@@ -133,24 +140,66 @@ def _confirm(similarity_percent: int):
     return confirm
 
 
-def _links(pairs: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
+def _promising(similarity_percent: int):
+    """Keep pairs whose signatures agree in as many slots as a linked pair's do, less six
+    standard deviations."""
+    share = similarity_percent / 100
+    least = SLOTS * (share - 6 * (share * (1 - share) / SLOTS) ** 0.5)
+
+    def keep(batches):
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, SLOTS) for k in (2, 3))
+            yield batch.select(["a", "b"]).filter(pa.array((left == right).sum(1) >= least))
+    return keep
+
+
+def _joined(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
+    """Pairs (a, b) with the ``column`` of both."""
+    return (pairs.join(table.select(F.col("id").alias("a"), F.col(column).alias("left")), "a")
+            .join(table.select(F.col("id").alias("b"), F.col(column).alias("right")), "b")
+            .select("a", "b", "left", "right"))
+
+
+def _links(pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
     """Pairs (a, b) whose full sets are similar enough."""
-    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"))
-    return both.select("a", "b", "left", "right").mapInArrow(_confirm(similarity_percent), "a long, b long")
+    likely = _joined(pairs, classes, "signature").mapInArrow(_promising(similarity_percent), "a long, b long")
+    return _joined(likely, sets, "shingles").mapInArrow(_confirm(similarity_percent), "a long, b long").distinct()
 
 
-def _relabel(members: DataFrame, merged: DataFrame) -> DataFrame:
-    """Bucket members with the component that their present component has joined."""
-    return (members.join(merged.select(F.col("id").alias("component"), F.col("component").alias("joined")),
-                         "component", "left")
-            .select("bucket", "id", "size", F.coalesce("joined", "component").alias("component")))
+def _by_rare_shingles(members: DataFrame, sets: DataFrame, similarity_percent: int) -> DataFrame:
+    """The same classes in new buckets, one per shingle, that no linked pair can miss.
+
+    Put every set in one common order. Two linked sets then share a shingle among the
+    first quarter of the larger and the first seventh of the smaller (at 75 %). The rarest
+    shingles come first here, so documents that only have a widespread passage in common
+    do not meet. ``place`` is the shingle's place in the set; ``lead`` marks places early
+    enough for the smaller set of a pair."""
+
+    def spell(batches):
+        for batch in batches:
+            sizes = np.array([len(v.as_buffer()) // 8 for v in batch.column(1)], np.int64)
+            found = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(batch.column(0).to_numpy(), sizes)), pa.array(found)], names=["id", "bucket"])
+
+    left = members.select("id", "size", "component").distinct()
+    rows = checkpointed(sets.join(left.select("id"), "id", "left_semi").mapInArrow(spell, "id long, bucket long"))
+    shared = rows.groupBy("bucket").agg(F.count("*").alias("spread")).where("spread > 1")
+    own = Window.partitionBy("id")
+    larger = F.col("size") - F.ceil(F.col("size") * similarity_percent / 100) + 1
+    smaller = F.col("size") - F.ceil(F.col("size") * 2 * similarity_percent / (100 + similarity_percent)) + 1
+    return (rows.join(shared, "bucket").join(left, "id")
+            .withColumn("place", F.row_number().over(own.orderBy("spread", "bucket"))
+                        + F.col("size") - F.count("*").over(own))
+            .where(F.col("place") <= larger)
+            .select("bucket", "id", "size", "component", "place", (F.col("place") <= smaller).alias("lead")))
 
 
 def _mixed(members: DataFrame) -> DataFrame:
-    """Members of buckets in which more than one component is left."""
-    open_buckets = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .where("low <> high").select("bucket"))
+    """Members of buckets in which more than one component and a pivot to come are left."""
+    open_buckets = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                                  F.bool_or("lead").alias("going"))
+                    .where("low <> high and going").select("bucket"))
     return members.join(open_buckets, "bucket")
 
 
@@ -161,41 +210,47 @@ def near_duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> Data
     sketches = checkpointed(docs.mapInArrow(_sketches, SKETCH))
     classes = checkpointed(
         sketches.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands")))
+        .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("signature").alias("signature"),
+             F.first("bands").alias("bands")))
 
-    members = classes.select(F.explode("bands").alias("bucket"), "id", "size", F.col("id").alias("component"))
+    members = classes.select(F.explode("bands").alias("bucket"), "id", "size", F.col("id").alias("component"),
+                             F.lit(1).alias("place"), F.lit(True).alias("lead"))
     members = checkpointed(_mixed(members))
     candidates = members.select(F.col("id").alias("doc_id")).distinct()
     sets = checkpointed(docs.join(candidates, "doc_id").mapInArrow(_full_sets, "id long, shingles binary").distinct())
 
-    ratio = F.lit(similarity_percent)
-    # Rows that share a doc_id are one document: their classes start out linked.
-    labels = None
-    pivots_per_bucket = 0
+    links, labels, turn = None, None, 0
     while not members.isEmpty():
-        if pivots_per_bucket == 0:
-            # First only the smallest class over all buckets of a class: one pair per class.
+        if turn == 0:
             heads = members.groupBy("bucket").agg(F.min("id").alias("a"))
-            pairs = members.join(heads, "bucket").groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a")).where("a <> b")
-            pivots = None
+            pairs = (members.join(heads, "bucket").groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a"))
+                     .where("a <> b").select("a", "b"))
         else:
-            slot = F.pmod(F.xxhash64("id"), F.lit(pivots_per_bucket))
-            pivots = (members.groupBy("bucket", slot.alias("slot"))
-                      .agg(F.min(F.struct("id", "size", "component")).alias("p")).select("bucket", "p"))
-            pairs = (members.join(pivots, "bucket")
-                     .where((F.col("component") != F.col("p.component"))
-                            & (100 * F.least("size", "p.size") >= ratio * F.greatest("size", "p.size")))
+            slot = F.pmod(F.xxhash64("id"), F.lit(PIVOTS ** max(1, turn - 1)))
+            pivots = (members.where("lead").groupBy("bucket", slot.alias("slot"))
+                      .agg(F.min(F.struct("id", "size", "component", "place")).alias("p")).select("bucket", "p"))
+            # What two sets can still share from these places on must suffice for a link.
+            most = F.least(F.col("size") - F.col("place"), F.col("p.size") - F.col("p.place")) + 1
+            fits = (100 + similarity_percent) * most >= similarity_percent * (F.col("size") + F.col("p.size"))
+            if turn > 1:
+                fits &= F.col("p.size") <= F.col("size")
+            pairs = (members.join(pivots, "bucket").where((F.col("component") != F.col("p.component")) & fits)
                      .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct())
-        links = _links(pairs.select("a", "b"), sets, similarity_percent)
-        if labels is not None:
-            links = _between_components(links, labels)
-        merged = checkpointed(connected_components(links))
-        labels = merged if labels is None else checkpointed(_merge_labels(labels, merged))
-        members = _relabel(members, merged)
-        if pivots is not None:
-            members = members.join(pivots.select("bucket", F.col("p.id").alias("id")), ["bucket", "id"], "left_anti")
-        members = checkpointed(_mixed(members))
-        pivots_per_bucket = max(1, 2 * pivots_per_bucket)
+        new = checkpointed(_links(pairs, classes, sets, similarity_percent))
+        if not new.isEmpty():
+            links = new if links is None else links.unionByName(new)
+            labels = connected_components(links)
+            members = (members.drop("component").join(labels, "id", "left")
+                       .withColumn("component", F.coalesce("component", "id")))
+        if turn > 1:
+            done = pivots.select("bucket", F.col("p.id").alias("id"), F.lit(True).alias("done"))
+            members = (members.join(done, ["bucket", "id"], "left")
+                       .withColumn("lead", F.col("lead") & F.col("done").isNull()).drop("done"))
+        members = _mixed(members)
+        if turn == 1:
+            members = _mixed(_by_rare_shingles(members, sets, similarity_percent))
+        members = checkpointed(members)
+        turn += 1
 
     found = classes.select("set_a", "set_b", F.col("id").alias("component_id"))
     if labels is not None:
@@ -208,19 +263,3 @@ def near_duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> Data
                     F.when(F.col("doc_id").isNull(), None).when(linked, F.col("component_id"))
                     .otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
-
-
-def _between_components(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Links between documents as links between their present components."""
-    for end in ("a", "b"):
-        links = (links.join(labels.select(F.col("id").alias(end), F.col("component").alias("at")), end, "left")
-                 .withColumn(end, F.coalesce("at", end)).drop("at"))
-    return links
-
-
-def _merge_labels(labels: DataFrame, merged: DataFrame) -> DataFrame:
-    """Labels after components have joined; newly linked documents are added."""
-    moved = (labels.join(merged.select(F.col("id").alias("component"), F.col("component").alias("joined")),
-                         "component", "left")
-             .select("id", F.coalesce("joined", "component").alias("component")))
-    return moved.unionByName(merged.join(labels.select("id"), "id", "left_anti"))
