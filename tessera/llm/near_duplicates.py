@@ -39,7 +39,7 @@ WIDTH = 5
 BANDS = 28
 BAND_ROWS = 4
 SLOTS = BANDS * BAND_ROWS
-PIVOTS = 16
+FIRST_PIVOTS, PIVOTS = 2, 16
 
 
 def superminhash(rows: np.ndarray, hashes: np.ndarray, count: int, slots: int = SLOTS) -> np.ndarray:
@@ -226,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> Data
             pairs = (members.join(heads, "bucket").groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a"))
                      .where("a <> b").select("a", "b"))
         else:
-            slot = F.pmod(F.xxhash64("id"), F.lit(PIVOTS ** max(1, turn - 1)))
+            slot = F.pmod(F.xxhash64("id"), F.lit(FIRST_PIVOTS if turn == 1 else PIVOTS ** (turn - 1)))
             pivots = (members.where("lead").groupBy("bucket", slot.alias("slot"))
                       .agg(F.min(F.struct("id", "size", "component", "place")).alias("p")).select("bucket", "p"))
             # What two sets can still share from these places on must suffice for a link.
