@@ -95,10 +95,10 @@ def scan_new_contents(versions: DataFrame, ledger: DataFrame | None = None,
         earlier = None
         done = F.array().cast("array<string>")
     else:
-        earlier = ledger.select("content", "scanned", "spans")
-        complete = earlier.where(F.size(F.array_except(names, "scanned")) == 0).select("content")
+        earlier = ledger.select("content", F.col("scanned").alias("earlier"), F.col("spans").alias("found"))
+        complete = earlier.where(F.size(F.array_except(names, "earlier")) == 0).select("content")
         texts = texts.join(complete, "content", "left_anti")
-        done = F.coalesce("scanned", F.array().cast("array<string>"))
+        done = F.coalesce("earlier", F.array().cast("array<string>"))
     texts = texts.groupBy("content").agg(F.first("text").alias("text"))
     if earlier is not None:
         texts = texts.join(earlier, "content", "left")
@@ -107,7 +107,7 @@ def scan_new_contents(versions: DataFrame, ledger: DataFrame | None = None,
     found = F.concat(*spans)
     if earlier is not None:
         current = F.transform(F.array_intersect(done, names), lambda n: F.split_part(n, F.lit(":"), F.lit(1)))
-        found = F.concat(found, F.filter(F.coalesce("spans", F.array().cast(_SPAN)),
+        found = F.concat(found, F.filter(F.coalesce("found", F.array().cast(_SPAN)),
                                          lambda s: F.array_contains(current, s["kind"])))
     return texts.select("content", names.alias("scanned"), F.array_sort(found).alias("spans"))
 

@@ -130,7 +130,7 @@ def score_block(block: W.Block, model: SparseWeights) -> np.ndarray:
         known = flags[found]
         rows, found = W.distinct(rows[known], found[known])
         np.add.at(totals, rows, model.weights[np.searchsorted(model.features, found)])
-    return 1 / (1 + np.exp(-np.clip(totals, -700, 700)))
+    return np.where(np.isneginf(totals), 0.0, 1 / (1 + np.exp(-np.clip(totals, -700, 700))))
 
 
 def score_toxicity(docs: DataFrame, model: SparseWeights) -> DataFrame:
