@@ -56,6 +56,8 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("--tables", required=True)
     j.add_argument("--show", type=int, default=20)
 
+    for command in (s, j):
+        command.add_argument("--master", default=argparse.SUPPRESS, help="Spark master, for example local[8]")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command == "search":

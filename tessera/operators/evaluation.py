@@ -59,7 +59,7 @@ def case_means(dice: DataFrame) -> DataFrame:
 def dice_overall(dice: DataFrame) -> DataFrame:
     """(run_id, dice, n_cases): mean over cases of each case's channel mean; 0.0 when
     no case has a value. One row per run with any dice row."""
-    runs = dice.select("run_id").distinct()
+    runs = runs.select("run_id").distinct()
     per_run = case_means(dice).groupBy("run_id").agg(
         F.avg("case_dice").alias("dice"), F.count(F.lit(1)).alias("n_cases"))
     return runs.join(per_run, "run_id", "left").select(
@@ -84,15 +84,15 @@ def soft_dice_loss(pred_logits: DataFrame, truth: DataFrame, apply_sigmoid: bool
     return per_channel.groupBy("run_id", "case_id").agg(F.avg("loss").alias("loss"))
 
 
-def batch_mean_dice(dice: DataFrame, batches: DataFrame) -> DataFrame:
+def batch_mean_dice(dice: DataFrame, batches: DataFrame, runs: DataFrame) -> DataFrame:
     """(run_id, dice, n_batches): mean over batches of the batch's mean case Dice
     (0.0 for a batch without values), 0.0 when there is no batch. ``batches`` is
-    (run_id, case_id, batch)."""
+    (run_id, case_id, batch), ``runs`` lists every run to report."""
     means = case_means(dice)
     per_batch = (batches.join(means, ["run_id", "case_id"], "left")
                  .groupBy("run_id", "batch")
                  .agg(F.coalesce(F.avg("case_dice"), F.lit(0.0)).alias("batch_dice")))
-    runs = dice.select("run_id").distinct()
+    runs = runs.select("run_id").distinct()
     per_run = per_batch.groupBy("run_id").agg(F.avg("batch_dice").alias("dice"),
                                               F.count(F.lit(1)).alias("n_batches"))
     return runs.join(per_run, "run_id", "left").select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera import tables
 from tessera.functions import text
-from tessera.operators import analysis, index, ranking, reports, scoring
+from tessera.operators import analysis, grouping, index, ranking, reports, scoring
 from tessera.plans import index_store
 from tessera.plans.search import (SearchSettings, analyse_corpus, run_search, score_queries,
                                   search, stage_counts)
@@ -265,8 +265,6 @@ def frequent_terms_estimate(spark: SparkSession, folder: str, k: int = 100) -> D
     return cf.orderBy(F.desc("est_cf"), "term").limit(k)
 
 
-def near_duplicate_titles(spark: SparkSession, folder: str, threshold: float = 0.5) -> DataFrame:
-    """Pairs of documents anywhere in the corpus with near-identical raw titles."""
-    from tessera.operators.duplicates import near_duplicate_titles as pairs
-
-    return pairs(_documents(spark, folder), threshold)
+def title_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that carry the same headline: (doc_id, group_id, group_size)."""
+    return grouping.title_groups(_documents(spark, folder), text.default_stopwords(spark))

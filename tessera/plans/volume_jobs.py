@@ -227,7 +227,7 @@ def test_dice_by_batch(spark: SparkSession, folder: str, batch_size: int = 2, se
     batches = numbered.join(F.broadcast(starts), "run_id").select(
         "run_id", "case_id",
         F.expr(f"cast((position - _start) div {int(batch_size)} as int)").alias("batch"))
-    return evaluation.batch_mean_dice(dice, batches)
+    return evaluation.batch_mean_dice(dice, batches, cls_pred)
 
 
 def evaluate_region_predictions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -24,11 +24,10 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
 }
 
-# Arrow batch limits for UDFs whose rows are whole image slices (up to ~0.5 MB each):
-# the row-count default (10,000 rows) would make one batch gigabytes large.
+# Arrow batch limit for UDFs whose rows are whole image slices (up to ~0.5 MB each): the
+# row-count default (10,000 rows) alone would make one batch gigabytes large.
 SLICE_BATCH_CONF = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
@@ -61,6 +60,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines share")
         folder = tempfile.mkdtemp(prefix="tessera-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", folder)
         spark.sparkContext.setCheckpointDir(folder)

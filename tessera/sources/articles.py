@@ -60,10 +60,10 @@ def block_count(contents: Column) -> Column:
 
 
 def fingerprint(columns: list[str] = RECORD_COLUMNS) -> Column:
-    """96-bit fingerprint of a whole record (two independent hashes), used to tell
-    exact copies from differing versions without shuffling full records."""
-    cols = [F.col(c) for c in columns]
-    return F.struct(F.xxhash64(*cols).alias("h1"), F.hash(*cols).alias("h2"))
+    """Fingerprint of a whole record, used to tell exact copies from differing versions
+    without shuffling full records. It is taken over text that spells out nulls, since
+    Spark's hash functions skip them."""
+    return F.md5(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}))
 
 
 def project_records(records: DataFrame, n_paragraphs: int = LEAD_PARAGRAPHS,

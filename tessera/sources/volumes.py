@@ -34,8 +34,12 @@ def coding_of(case_id: Column) -> Column:
     return expr
 
 
-def _array_fingerprint(values: Column) -> Column:
-    return F.struct(F.xxhash64(values).alias("h1"), F.hash(values).alias("h2"))
+def _array_fingerprint(values: Column, field: str) -> Column:
+    """Two hashes of a struct that ends in an array. Hashes skip nulls, so the places of
+    null elements are hashed beside it."""
+    last = values.getField(field)
+    nulls = F.xxhash64(F.size(last), F.transform(last, lambda v: v.isNull()))
+    return F.struct(F.xxhash64(values).alias("h1"), F.hash(values).alias("h2"), nulls.alias("h3"))
 
 
 def distinct_slabs(slabs: DataFrame, keys: list[str], values: str) -> DataFrame:
@@ -43,7 +47,7 @@ def distinct_slabs(slabs: DataFrame, keys: list[str], values: str) -> DataFrame:
 
     Exact copies collapse in map-side partial aggregation before any shuffle."""
     header = [c for c in ("nx", "ny") if c in slabs.columns]
-    fp = _array_fingerprint(F.struct(*[F.col(c) for c in header + [values]]))
+    fp = _array_fingerprint(F.struct(*[F.col(c) for c in header + [values]]), values)
     versions = (slabs.withColumn("_fp", fp).groupBy(*keys, "_fp")
                 .agg(*[F.any_value(c).alias(c) for c in header + [values]]))
     return versions.groupBy(*keys).agg(

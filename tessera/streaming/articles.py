@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tessera.plans import index_store
@@ -19,9 +20,13 @@ from tessera.plans.search import SearchSettings
 
 
 def latest_version(spark: SparkSession, out: str) -> str | None:
+    """Folder of the last committed index version, None before the first. Any read error
+    but a missing log stops the stream, so an index is never started over."""
     try:
-        log = spark.read.parquet(f"{out}/log")
-    except Exception:  # no version committed yet
+        log = spark.read.schema("batch_id long, folder string").parquet(f"{out}/log")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = log.orderBy(F.desc("batch_id")).select("folder").first()
     return None if row is None else row["folder"]

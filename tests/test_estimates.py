@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera import tables
 from tessera.operators import analysis
-from tessera.operators.duplicates import near_duplicate_titles
+from tessera.operators.grouping import title_groups
 from tessera.plans import search_jobs
 from tessera.sources.articles import clean_articles
 
@@ -20,20 +20,13 @@ def folder(data_dir):
     return path
 
 
-def test_near_duplicates_against_all_pairs(spark, folder):
-    docs, _ = clean_articles(tables.load(spark, folder, "articles"))
-    got = {(r.doc_a, r.doc_b): r.distance for r in near_duplicate_titles(docs).collect()}
-    titled = docs.where(F.col("title").isNotNull()).select("doc_id", "title")
-    a = titled.select(F.col("doc_id").alias("doc_a"), F.col("title").alias("ta"))
-    b = titled.select(F.col("doc_id").alias("doc_b"), F.col("title").alias("tb"))
-    longest = F.greatest(F.length("ta"), F.length("tb"))
-    every = (a.join(b, F.col("doc_a") < F.col("doc_b"))
-             .where((longest > 0) & (F.levenshtein("ta", "tb") < longest * 0.5))
-             .select("doc_a", "doc_b", (F.levenshtein("ta", "tb") / longest).alias("d")))
-    want = {(r.doc_a, r.doc_b): r.d for r in every.collect()}
-    assert set(got) <= set(want)
-    assert len(set(got) & set(want)) >= 0.9 * len(want)
-    assert all(got[k] == pytest.approx(want[k]) for k in got)
+def test_title_groups_of_made_up_headlines(spark):
+    titles = ["Gold price rises"] * 500 + ["the GOLD  price, rises!", "Rises gold price", "", "the", None, "the"]
+    docs = spark.createDataFrame([(f"d{k:04}", t) for k, t in enumerate(titles)], "doc_id string, title string")
+    got = {r.doc_id: (r.group_id, r.group_size) for r in title_groups(docs, search_jobs.text.default_stopwords()).collect()}
+    assert len(got) == len(titles) - 1
+    assert all(got[f"d{k:04}"] == ("d0000", 501) for k in range(501))
+    assert all(got[f"d{k:04}"] == (f"d{k:04}", 1) for k in (501, 502, 503, 505))
 
 
 def test_vocabulary_size_estimate_is_within_five_percent(spark, folder):
