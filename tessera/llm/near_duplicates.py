@@ -12,8 +12,8 @@ components of all links.
    bucket in which more than one component is left. So a bucket of near copies costs a
    few comparisons per class, never all pairs.
    Classes still open then meet in exact buckets by their rarest shingles, which no
-   linked pair can miss. There, too, some classes (pivots) meet all others at a time,
-   until each has been a pivot or its bucket has become one component.
+   linked pair can miss. There, too, a few pivots come first; then all classes that are
+   left in open buckets meet, if their sizes and places allow a link.
 3. Confirmed links are merged by distributed union-find.
 
 At a similarity of exactly 0.75 two sets miss all ``BANDS`` bands with a chance of
@@ -39,7 +39,7 @@ WIDTH = 5
 BANDS = 28
 BAND_ROWS = 4
 SLOTS = BANDS * BAND_ROWS
-FIRST_PIVOTS, PIVOTS = 2, 16
+PIVOTS = (2, 16)  # per bucket in the second and third turn; all that are left in the fourth
 
 
 def superminhash(rows: np.ndarray, hashes: np.ndarray, count: int, slots: int = SLOTS) -> np.ndarray:
@@ -226,9 +226,10 @@ def near_duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> Data
             pairs = (members.join(heads, "bucket").groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a"))
                      .where("a <> b").select("a", "b"))
         else:
-            slot = F.pmod(F.xxhash64("id"), F.lit(FIRST_PIVOTS if turn == 1 else PIVOTS ** (turn - 1)))
-            pivots = (members.where("lead").groupBy("bucket", slot.alias("slot"))
-                      .agg(F.min(F.struct("id", "size", "component", "place")).alias("p")).select("bucket", "p"))
+            pivots = members.where("lead").select("bucket", F.struct("id", "size", "component", "place").alias("p"))
+            if turn < 3:
+                slot = F.pmod(F.xxhash64("p.id"), F.lit(PIVOTS[turn - 1]))
+                pivots = pivots.groupBy("bucket", slot.alias("slot")).agg(F.min("p").alias("p")).select("bucket", "p")
             # What two sets can still share from these places on must suffice for a link.
             most = F.least(F.col("size") - F.col("place"), F.col("p.size") - F.col("p.place")) + 1
             fits = (100 + similarity_percent) * most >= similarity_percent * (F.col("size") + F.col("p.size"))
@@ -240,6 +241,9 @@ def near_duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> Data
         if not new.isEmpty():
             links = new if links is None else links.unionByName(new)
             labels = connected_components(links)
+        if turn == 3:
+            break
+        if not new.isEmpty():
             members = (members.drop("component").join(labels, "id", "left")
                        .withColumn("component", F.coalesce("component", "id")))
         if turn > 1:
