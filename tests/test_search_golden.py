@@ -1,3 +1,4 @@
+import hashlib
 import json
 import math
 
@@ -166,7 +167,6 @@ def test_rank_documents_matches_a_window(spark):
 
 def test_report_files(spark, golden_inputs, tmp_path):
     import glob
-import hashlib
     import os
 
     from tessera.operators import reports
