@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import words as W
-from tessera.llm.components import connected_components
+from tessera.llm.components import connected_components, release_shuffles
 from tessera.session import checkpointed
 
 WIDTH = 5
@@ -219,7 +219,9 @@ def near_duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> Data
     candidates = members.select(F.col("id").alias("doc_id")).distinct()
     sets = checkpointed(docs.join(candidates, "doc_id").mapInArrow(_full_sets, "id long, shingles binary").distinct())
 
-    links, labels, turn = None, None, 0
+    release_shuffles(docs.sparkSession)
+
+    labels, turn = None, 0
     while not members.isEmpty():
         if turn == 0:
             heads = members.groupBy("bucket").agg(F.min("id").alias("a"))
@@ -239,8 +241,8 @@ def near_duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> Data
                      .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct())
         new = checkpointed(_links(pairs, classes, sets, similarity_percent))
         if not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            labels = connected_components(links)
+            known = new if labels is None else new.union(labels.select("id", "component"))
+            labels = checkpointed(connected_components(known))
         if turn == 3:
             break
         if not new.isEmpty():
@@ -254,6 +256,7 @@ def near_duplicate_groups(docs: DataFrame, similarity_percent: int = 75) -> Data
         if turn == 1:
             members = _mixed(_by_rare_shingles(members, sets, similarity_percent))
         members = checkpointed(members)
+        release_shuffles(members.sparkSession)
         turn += 1
 
     found = classes.select("set_a", "set_b", F.col("id").alias("component_id"))
