@@ -1,4 +1,5 @@
-"""Command line entry: ``python -m tessera.cli search ...`` or ``... job NAME ...``."""
+"""Command line entry: ``python -m tessera.cli COMMAND``, where COMMAND is ``search``,
+``build-index``, ``search-index`` or ``job``."""
 
 from __future__ import annotations
 
@@ -35,39 +36,64 @@ def _read(spark, path: str, kind: str, fmt: str):
     return read_query_text(spark, path)
 
 
+def _stopwords(path: str | None) -> tuple[str, ...] | None:
+    """The words of a file with one word per line; None without a file."""
+    if path is None:
+        return None
+    with open(path, encoding="utf-8") as lines:
+        return tuple(word for line in lines if (word := line.strip()))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tessera")
     parser.add_argument("--master", default=None, help="Spark master, for example local[8]")
     sub = parser.add_subparsers(dest="command", required=True)
 
     s = sub.add_parser("search", help="diversified DPH search of a query log over an article feed")
-    s.add_argument("--articles", required=True)
-    s.add_argument("--queries", required=True)
-    s.add_argument("--articles-format", choices=("parquet", "json"), default="parquet")
-    s.add_argument("--queries-format", choices=("parquet", "text"), default="parquet")
-    s.add_argument("--out", default=None, help="results folder (default: a new run folder)")
-    s.add_argument("--k", type=int, default=10)
-    s.add_argument("--threshold", type=float, default=0.5)
-    s.add_argument("--arithmetic", choices=("truncated", "exact"), default="truncated")
-    s.add_argument("--no-stemming", action="store_true")
+    b = sub.add_parser("build-index", help="analyse an article feed once and write its index")
+    i = sub.add_parser("search-index", help="search a query log over an index written by build-index")
+    for command in (s, b):
+        command.add_argument("--articles", required=True)
+        command.add_argument("--articles-format", choices=("parquet", "json"), default="parquet")
+    i.add_argument("--index", required=True, help="folder written by build-index")
+    for command in (s, i):
+        command.add_argument("--queries", required=True)
+        command.add_argument("--queries-format", choices=("parquet", "text"), default="parquet")
+        command.add_argument("--k", type=int, default=10)
+        command.add_argument("--threshold", type=float, default=0.5)
+        command.add_argument("--arithmetic", choices=("truncated", "exact"), default="truncated")
+    for command in (s, b, i):
+        command.add_argument("--out", default=None, help="results folder (default: a new run folder)")
+        command.add_argument("--no-stemming", action="store_true")
+        command.add_argument("--stopwords", default=None, help="file with one stopword per line (default: Spark's "
+                             "English list); an index is searched with the list it was built with")
 
     j = sub.add_parser("job", help="run one named job over a folder of tables")
     j.add_argument("name")
     j.add_argument("--tables", required=True)
     j.add_argument("--show", type=int, default=20)
 
-    for command in (s, j):
+    for command in (s, b, i, j):
         command.add_argument("--master", default=argparse.SUPPRESS, help="Spark master, for example local[8]")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    if args.command == "search":
-        from tessera.plans.search import SearchSettings, run_search
-
-        out = args.out or run_folder(spark, "search_articles")
-        settings = SearchSettings(k=args.k, threshold=args.threshold, arithmetic=args.arithmetic,
-                                  stemming=not args.no_stemming)
-        hits = run_search(spark, _read(spark, args.articles, "articles", args.articles_format),
-                          _read(spark, args.queries, "queries", args.queries_format), out, settings)
+    if args.command != "job":
+        from tessera.plans import search
+
+        out = args.out or run_folder(spark, args.command)
+        settings = search.SearchSettings(stemming=not args.no_stemming, stopwords=_stopwords(args.stopwords))
+        if args.command == "build-index":
+            search.build_index(spark, _read(spark, args.articles, "articles", args.articles_format), out, settings)
+            print(json.dumps({"out": out}))
+            return 0
+        settings = settings.with_(k=args.k, threshold=args.threshold, arithmetic=args.arithmetic)
+        queries = _read(spark, args.queries, "queries", args.queries_format)
+        if args.command == "search":
+            records = _read(spark, args.articles, "articles", args.articles_format)
+            hits = search.run_search(spark, records, queries, out, settings)
+        else:
+            search.search_index(spark, args.index, queries, settings).write.parquet(f"{out}/hits")
+            hits = spark.read.parquet(f"{out}/hits")
         print(json.dumps({"out": out, "hits": hits.count()}))
         return 0
     jobs = _jobs()

@@ -14,6 +14,7 @@ is computed once and lost executors cost only the tasks of the current stage.
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,17 +86,63 @@ def analyse_corpus(spark: SparkSession, records: DataFrame, settings: SearchSett
     return Corpus(analysed.select(*DOCUMENT_COLUMNS), quarantine, lengths, postings)
 
 
-@dataclass
 class SearchResult:
-    queries: DataFrame       # read_queries rows
-    analysed: DataFrame      # query, terms, n_terms
-    vocabulary: DataFrame    # term, n_queries
-    matching: DataFrame      # term, doc_id, tf
-    term_stats: DataFrame    # term, cf, df
-    corpus: DataFrame        # n_docs, total_length, avg_length
-    term_scores: DataFrame   # term, doc_id, score
-    candidates: DataFrame    # query, doc_id, score
-    hits: DataFrame          # query, rank, doc_id, score, title
+    """The stages of one search. Each is computed when first asked for, together with
+    the stages it needs, so asking for an early stage never ranks anything."""
+
+    def __init__(self, spark: SparkSession, query_lines: DataFrame, lengths: DataFrame,
+                 postings: DataFrame, settings: SearchSettings, term_stats: DataFrame | None = None):
+        check_arithmetic(settings.arithmetic)
+        self._spark, self._settings, self._keep = spark, settings, _keep(settings)
+        self._lengths, self._postings, self._all_term_stats = lengths, postings, term_stats
+        self.queries = read_queries(query_lines)
+
+    @cached_property
+    def analysed(self) -> DataFrame:
+        """(query, terms, n_terms)"""
+        return self._keep(analysis.analyze_queries(
+            self.queries.select("query"), self._settings.words(self._spark), self._settings.stemming))
+
+    @cached_property
+    def vocabulary(self) -> DataFrame:
+        """(term, n_queries)"""
+        return analysis.query_vocabulary(self.analysed)
+
+    @cached_property
+    def matching(self) -> DataFrame:
+        """(term, doc_id, tf)"""
+        return self._keep(index.matching_postings(self._postings, self.vocabulary))
+
+    @cached_property
+    def term_stats(self) -> DataFrame:
+        """(term, cf, df)"""
+        if self._all_term_stats is None:
+            return index.term_statistics(self.matching)
+        return self._all_term_stats.join(self.vocabulary.select("term"), "term", "left_semi")
+
+    @cached_property
+    def corpus(self) -> DataFrame:
+        """(n_docs, total_length, avg_length)"""
+        return index.corpus_statistics(self._lengths, self._settings.arithmetic)
+
+    @cached_property
+    def term_scores(self) -> DataFrame:
+        """(term, doc_id, score)"""
+        n_docs, avg_length = scoring.corpus_scalars(self.corpus)
+        return scoring.dph_term_scores(self.matching, self._lengths, self.term_stats, n_docs, avg_length,
+                                       self._settings.arithmetic)
+
+    @cached_property
+    def candidates(self) -> DataFrame:
+        """(query, doc_id, score)"""
+        return self._keep(scoring.query_scores(self.analysed, self.term_scores))
+
+    @cached_property
+    def hits(self) -> DataFrame:
+        """(query, rank, doc_id, score, title)"""
+        return ranking.diversified_top_k(self.candidates, self._lengths.select("doc_id", "title"),
+                                         self._settings.k, self._settings.threshold, self._settings.batch,
+                                         materialize=self._keep)
 
 
 def score_queries(spark: SparkSession, query_lines: DataFrame, lengths: DataFrame,
@@ -106,27 +153,7 @@ def score_queries(spark: SparkSession, query_lines: DataFrame, lengths: DataFram
     ``term_stats`` (term, cf, df) may come precomputed from an index; otherwise it
     is aggregated from the postings of query terms.
     """
-    check_arithmetic(settings.arithmetic)
-    keep = _keep(settings)
-    queries = read_queries(query_lines)
-    analysed = keep(analysis.analyze_queries(queries.select("query"), settings.words(spark),
-                                             settings.stemming))
-    vocabulary = analysis.query_vocabulary(analysed)
-    matching = keep(index.matching_postings(postings, vocabulary))
-    if term_stats is None:
-        term_stats = index.term_statistics(matching)
-    else:
-        term_stats = term_stats.join(vocabulary.select("term"), "term", "left_semi")
-    corpus = index.corpus_statistics(lengths, settings.arithmetic)
-    n_docs, avg_length = scoring.corpus_scalars(corpus)
-    term_scores = scoring.dph_term_scores(matching, lengths, term_stats, n_docs, avg_length,
-                                          settings.arithmetic)
-    candidates = keep(scoring.query_scores(analysed, term_scores))
-    hits = ranking.diversified_top_k(candidates, lengths.select("doc_id", "title"),
-                                     settings.k, settings.threshold, settings.batch,
-                                     materialize=keep)
-    return SearchResult(queries, analysed, vocabulary, matching, term_stats, corpus,
-                        term_scores, candidates, hits)
+    return SearchResult(spark, query_lines, lengths, postings, settings, term_stats)
 
 
 def search(spark: SparkSession, records: DataFrame, query_lines: DataFrame,
