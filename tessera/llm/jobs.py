@@ -19,7 +19,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents without the lines that ten sites or more share, but for the first place."""
+    """Documents without the lines that ten sites or more share, long lines three or more,
+    but for the first place."""
     return line_dedup.drop_repeated_lines(load(spark, folder, "documents"))
 
 

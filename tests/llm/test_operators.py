@@ -95,6 +95,17 @@ def test_widespread_lines_keep_their_first_place(spark):
     assert all(got[k].text == texts[k].replace("\nshared everywhere", "") for k in range(1, 12))
 
 
+def test_long_lines_need_fewer_sites(spark):
+    passage, short = (" ".join(made_up_words("shared", n)) for n in (50, 49))
+    texts = [f"own {k}\n{passage}\n{short}" for k in range(10)]
+    pair = " ".join(made_up_words("pair", 80))
+    texts += [f"{pair}\nown {k}" for k in range(10, 14)]
+    sites = [f"s{k % 6}" for k in range(10)] + ["s0", "s1", "s0", "s1"]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame(spark, texts, sites)).collect()}
+    assert got[0] == texts[0] and all(got[k] == f"own {k}\n{short}" for k in range(1, 10))
+    assert all(got[k] == texts[k] for k in range(10, 14))
+
+
 def test_line_dedup_of_odd_rows(odd, empty):
     got = line_dedup.drop_repeated_lines(odd, min_sites=2)
     key = lambda r: (r[0] is None, r[0], r[1] or "")
