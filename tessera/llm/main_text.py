@@ -2,7 +2,9 @@
 
 A page becomes a tree of elements. Menus, headers, footers, sidebars, notices, adverts,
 forms, scripts, styles and reader comments are recognised by element or by words in
-their class, id or role, and left out. For every other element the composite density
+their class, id or role, and left out. An element so recognised that holds the page's
+article, its headline or most of its unlinked text only wraps the page, and stays. For
+every other element the composite density
 relates its characters to its tags and to the share of linked text; an element's density
 sum adds up its children. The element with the largest sum is the article's core; other
 elements count as main text if their density reaches the lowest one on the path from
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -33,11 +36,15 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
 _BOILERPLATE = frozenset("nav footer aside form button dialog menu head object canvas audio video".split())
+# However long, these are main text only if they hold an article or the headline.
+_NEVER_MAIN = _BOILERPLATE - {"form", "head"} | {"header"}
 _BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "gdpr notice notices popup modal overlay newsletter subscribe signup login nav navbar navigation menu breadcrumb "
     "breadcrumbs header masthead footer sidebar aside related recommended share sharing social comment comments "
     "disqus respond replies pagination pager skip complementary contentinfo search toolbar widget".split())
+# Readers may write more than the article they write about.
+_COMMENT_WORDS = frozenset("comment comments disqus respond replies".split())
 # An opening tag ends an open element of these kinds, as browsers read it.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
@@ -47,38 +54,44 @@ _SCOPES = frozenset("html body table article section div main ul ol dl td th".sp
 class Element:
     """One element with the text statistics of everything below it."""
 
-    __slots__ = ("tag", "parent", "left_out", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "linked", "marks", "left_out", "plain", "chars", "tags", "link_chars", "link_tags",
+                 "density", "total")
 
-    def __init__(self, tag: str, parent: Element | None, left_out: bool):
-        self.tag, self.parent, self.left_out = tag, parent, left_out
-        self.chars = self.tags = self.link_chars = self.link_tags = 0
+    def __init__(self, tag: str, parent: Element | None, marks: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.marks, self.left_out = tag, parent, marks, False
+        self.linked = tag == "a" or (parent is not None and parent.linked)
+        self.plain = self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _left_out(tag: str, attributes: str, parent: Element) -> bool:
+def _marks(tag: str, attributes: str, parent: Element) -> frozenset[str]:
+    """What speaks for leaving an element out: its tag, or words of its class, id or role."""
     if tag in _BOILERPLATE or (tag == "header" and not _inside(parent, "article", "main")):
-        return True
+        return frozenset((tag,))
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
-        return False
+        return frozenset()
     words = re.split(r"[^a-z]+", " ".join("".join(m) for m in _NAMES.findall(attributes)).lower())
-    return not _BOILERPLATE_WORDS.isdisjoint(words)
+    marks = _BOILERPLATE_WORDS.intersection(words)
+    return marks - {"header"} if "header" in marks and _inside(parent, "article", "main") else marks
 
 
-def _inside(element: Element | None, *tags: str) -> bool:
+def _upwards(element: Element | None) -> Iterator[Element]:
     while element is not None:
-        if element.tag in tags:
-            return True
+        yield element
         element = element.parent
-    return False
+
+
+def _inside(element: Element, *tags: str) -> bool:
+    return any(e.tag in tags for e in _upwards(element))
 
 
 def parse_page(html: str) -> tuple[list[Element], list[tuple[Element, str] | None]]:
     """Elements in page order, and text pieces with their element; None ends a block."""
-    here = Element("body", None, False)
+    here = Element("body", None)
     elements, pieces = [here], []
 
     def text(part: str) -> None:
-        if part and not here.left_out:
+        if part:
             pieces.append((here, unescape(part) if "&" in part else part))
 
     def end(tags: set[str]) -> None:
@@ -114,7 +127,7 @@ def parse_page(html: str) -> tuple[list[Element], list[tuple[Element, str] | Non
         elif tag not in _INLINE:
             end({"p", *_ENDS.get(tag, ())})
             end(_ENDS.get(tag, set()))
-        new = Element(tag, here, here.left_out or _left_out(tag, token["more"], here))
+        new = Element(tag, here, _marks(tag, token["more"], here))
         elements.append(new)
         if tag not in _VOID and not token["more"].endswith("/"):
             here = new
@@ -122,10 +135,37 @@ def parse_page(html: str) -> tuple[list[Element], list[tuple[Element, str] | Non
     return elements, pieces
 
 
+def _leave_out(elements: list[Element], pieces: list[tuple[Element, str] | None]) -> None:
+    """Leave out marked elements with all below them, unless they wrap the page's main part."""
+    for piece in pieces:
+        if piece and not piece[0].linked:
+            piece[0].plain += len(piece[1].strip())
+    for element in reversed(elements):
+        if element.parent is not None and _COMMENT_WORDS.isdisjoint(element.marks):
+            element.parent.plain += element.plain
+    page = elements[0].plain
+    # A teaser in a sidebar can be an article, too; the page's own is no small part of it.
+    own = [max(found, key=lambda e: e.plain) for tag in ("main", "article")
+           if (found := [e for e in elements if e.tag == tag and e.plain and 10 * e.plain >= page])]
+    below = {id(own[-1])} if own else set()
+    for element in elements:
+        if id(element.parent) in below:
+            below.add(id(element))
+    headlines = [e for e in elements if e.tag == "h1"]
+    headlines = [e for e in headlines if id(e) in below] or headlines
+    wrappers = {id(above) for element in own + headlines[:1] for above in _upwards(element)}
+    open_article = any(not any(above.marks for above in _upwards(element)) for element in own)
+    for element in elements[1:]:
+        if element.marks and id(element) not in wrappers:
+            rest = page if _COMMENT_WORDS.isdisjoint(element.marks) else 18 * page
+            element.left_out = open_article or element.tag in _NEVER_MAIN or 2 * element.plain <= rest
+        element.left_out |= element.parent.left_out
+
+
 def _measure(elements: list[Element], pieces: list[tuple[Element, str] | None]) -> None:
     """Fill in the statistics, from the last element up to the body."""
     for piece in pieces:
-        if piece:
+        if piece and not piece[0].left_out:
             piece[0].chars += len(piece[1].strip())
     for element in reversed(elements):
         if element.tag == "a":
@@ -153,6 +193,7 @@ def main_text(html: str | None) -> str:
     if not html:
         return ""
     elements, pieces = parse_page(html)
+    _leave_out(elements, pieces)
     _measure(elements, pieces)
     core = max(elements, key=lambda e: e.total)
     path, element = [], core
@@ -173,7 +214,7 @@ def main_text(html: str | None) -> str:
             if joined := " ".join("".join(block).split()):
                 blocks.append(joined)
             block = []
-        elif chosen[id(piece[0])]:
+        elif chosen[id(piece[0])] and not piece[0].left_out:
             block.append(piece[1])
     return "\n".join(blocks)
 

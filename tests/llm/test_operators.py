@@ -197,6 +197,29 @@ def test_main_text_of_a_page(spark):
     assert main_text.extract_main_text(pages).count() == 2
 
 
+LONG_TEXT = "<p>The first paragraph tells a long story.</p><p>The second one, which is as long, ends it.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='content has-sidebar'>{nav}<article><h1>Title</h1>{text}</article>{aside}</div>",
+    "<div class='content has-sidebar'>{nav}<h1>Title</h1>{text}{aside}</div>",
+    "<div class='content has-sidebar'>{nav}<h2>Title</h2>{text}{aside}</div>",
+    "<form action=/ method=post>{nav}<article><h1>Title</h1>{text}</article>{aside}</form>",
+    "<form action=/ method=post>{nav}<div><h2>Title</h2>{text}</div>{aside}</form>",
+    "{nav}<article><header class='entry-header'><h1>Title</h1></header>{text}</article>{aside}",
+    "{nav}<article><div class='entry-header'><h2>Title</h2></div>{text}</article>{aside}",
+    "{nav}<main><div class='content no-comments'><article><h1>Title</h1>{text}</article></div></main>{aside}",
+    "{nav}<article><h1>Title</h1>{text}</article><div class=comments>{talk}</div>{aside}",
+    "{nav}<div><h1>Title</h1>{text}</div><div class=comments>{talk}</div>{aside}",
+    "{nav}<article><h1>Title</h1>{text}</article><div class=related>{talk}</div>{aside}",
+    "<div class='content has-sidebar'><h2>Title</h2>{text}</div><aside><article>Ad</article></aside>",
+])
+def test_wrappers_of_the_main_text_stay(page):
+    html = page.format(text=LONG_TEXT, nav="<nav><a href=/>Home</a></nav>", aside="<aside>More</aside>",
+                       talk="<p>I read it twice and liked the second half most of all.</p>" * 5)
+    assert main_text.main_text(html).split("\n") == ["Title", *re.findall("<p>(.*?)</p>", LONG_TEXT)]
+
+
 def test_quality_measures_and_verdicts(spark, odd, empty):
     good = [" ".join(made_up_words(k, 30)) + ".\n" + " ".join(made_up_words(-k - 1, 20)) + "." for k in range(40)]
     poor = [" ".join(w + "***" for w in made_up_words(f"p{k}", 40)) for k in range(40)]
