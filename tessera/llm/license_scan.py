@@ -1,11 +1,12 @@
 """License scans: ordered signature rules over the words of a text.
 
 A rule is a regular expression over the text's words, lower-cased and joined by single
-spaces. Rules come from a table of licenses and a few phrasings, several hundred in all.
+spaces. Rules come from a table of licenses and a few phrasings, from the identifiers in
+license expressions and from the licenses' own wording, several hundred in all.
 Three steps decide what a text is labelled with:
 
-1. Only texts with an anchor word are scanned, and only rules whose keyword occurs in
-   the text run.
+1. Only texts with an anchor word are scanned, and only rules run of which a
+   keyword occurs in the text. Every match contains an anchor and one of its keywords.
 2. Rules are ordered; a lower priority number wins over a higher one.
 3. A detection that lies inside an accepted one is suppressed.
 
@@ -36,20 +37,20 @@ BASE_PHRASES = {
 }
 
 # Licenses by SPDX-like identifier: the names that texts use for them, as patterns over
-# lower-case words. A keyword that must occur in the text stands first.
+# lower-case words. Keywords stand first, with a bar between; every match contains one.
 LICENSES = {
-    "agpl": ("affero", r"(?:gnu )?affero general public licen[sc]e"),
-    "lgpl": ("lesser", r"(?:gnu )?(?:lesser|library) general public licen[sc]e"),
-    "gpl": ("general public", r"(?:gnu )?general public licen[sc]e"),
-    "gfdl": ("documentation", r"(?:gnu )?free documentation licen[sc]e"),
-    "apache": ("apache", r"apache (?:software )?licen[sc]e"),
+    "agpl": ("affero|agpl", r"(?:gnu )?(?:affero (?:general public licen[sc]e|gpl)|agpl)"),
+    "lgpl": ("lesser|library|lgpl", r"(?:gnu )?(?:(?:lesser|library) (?:general public licen[sc]e|gpl)|lgpl)"),
+    "gpl": ("general public|gpl", r"(?:gnu )?(?:general public licen[sc]e|gpl)"),
+    "gfdl": ("documentation|gfdl", r"(?:gnu )?(?:free documentation licen[sc]e|gfdl)"),
+    "apache": ("apache", r"apache (?:software )?licen[sc]e|apache(?= (?:version |v ?)?2 0(?!\S))"),
     "mit": ("mit", r"mit (?:x11 )?licen[sc]e"),
-    "mpl": ("mozilla", r"mozilla public licen[sc]e"),
+    "mpl": ("mozilla|mpl", r"mozilla public licen[sc]e|mpl"),
     "epl": ("eclipse", r"eclipse public licen[sc]e"),
     "edl": ("eclipse", r"eclipse distribution licen[sc]e"),
-    "cddl": ("common development", r"common development and distribution licen[sc]e"),
+    "cddl": ("common development|cddl", r"common development and distribution licen[sc]e|cddl"),
     "cpl": ("common public", r"common public licen[sc]e"),
-    "eupl": ("european", r"european union public licen[sc]e"),
+    "eupl": ("european|eupl", r"european union public licen[sc]e|eupl"),
     "bsl": ("boost", r"boost software licen[sc]e"),
     "busl": ("business source", r"business source licen[sc]e"),
     "sspl": ("server side", r"server side public licen[sc]e"),
@@ -72,7 +73,7 @@ LICENSES = {
     "osl": ("open software", r"open software licen[sc]e"),
     "afl": ("academic", r"academic free licen[sc]e"),
     "qpl": ("q public", r"q public licen[sc]e"),
-    "wtfpl": ("want", r"do what the \w+ you want to public licen[sc]e"),
+    "wtfpl": ("want|wtfpl", r"do what the \w+ you want to public licen[sc]e|wtfpl"),
     "unlicense": ("unlicense", r"unlicense"),
     "vim": ("vim", r"vim licen[sc]e"),
     "upl": ("universal permissive", r"universal permissive licen[sc]e"),
@@ -85,12 +86,12 @@ LICENSES = {
     "0bsd": ("bsd", r"(?:0bsd|zero clause bsd|bsd zero clause)(?: licen[sc]e)?"),
     "bsd": ("bsd", r"bsd(?: style)? licen[sc]e"),
     "cc0": ("cc0", r"cc0"),
-    "cc-by-nc-nd": ("cc by", r"(?:cc|creative commons) by nc nd"),
-    "cc-by-nc-sa": ("cc by", r"(?:cc|creative commons) by nc sa"),
-    "cc-by-nc": ("cc by", r"(?:cc|creative commons) by nc"),
-    "cc-by-nd": ("cc by", r"(?:cc|creative commons) by nd"),
-    "cc-by-sa": ("cc by", r"(?:cc|creative commons) by sa"),
-    "cc-by": ("cc by", r"(?:cc|creative commons) by"),
+    "cc-by-nc-nd": ("cc by|commons by", r"(?:cc|creative commons) by nc nd"),
+    "cc-by-nc-sa": ("cc by|commons by", r"(?:cc|creative commons) by nc sa"),
+    "cc-by-nc": ("cc by|commons by", r"(?:cc|creative commons) by nc"),
+    "cc-by-nd": ("cc by|commons by", r"(?:cc|creative commons) by nd"),
+    "cc-by-sa": ("cc by|commons by", r"(?:cc|creative commons) by sa"),
+    "cc-by": ("cc by|commons by", r"(?:cc|creative commons) by"),
     "cc-attribution-nc-sa": ("attribution", r"creative commons attribution non ?commercial share ?alike"),
     "cc-attribution-nc-nd": ("attribution", r"creative commons attribution non ?commercial no ?deriv\w+"),
     "cc-attribution-nc": ("attribution", r"creative commons attribution non ?commercial"),
@@ -100,30 +101,72 @@ LICENSES = {
     "proprietary": ("all rights", r"all rights reserved"),
 }
 
-_VERSION = r"(?: licen[sc]e)?(?: version| v)?(?: v)? ?(?P<version>[0-9](?: [0-9])?)(?! ?[0-9])"
+_VERSION = r"(?: licen[sc]e)?(?: version| ?v)?(?: v)? ?(?P<version>[0-9](?: [0-9])?)(?! ?[0-9])"
 _GRANT = (r"(?:licen[sc]ed|released|distributed|available|published|provided|made available)"
           r"(?: to you)? under (?:the )?(?:terms of )?(?:the )?")
 
 # Phrasings from the most to the least telling: (confidence, pattern around a name).
 PHRASINGS = (
     (1.00, _GRANT + "{name}" + _VERSION),
-    (0.95, r"spdx licen[sc]e identifier {name}"),
     (0.90, r"{name}" + _VERSION + r"(?: or (?:any )?later)?"),
     (0.85, _GRANT + "{name}"),
     (0.80, r"(?:see|read|accept|under) (?:the )?{name}(?: for (?:more )?details)?"),
     (0.70, r"{name}"),
 )
 
-_ANCHORS = ("license", "licence", "licensed", "licenced", "licenses", "licences", "unlicense", "cc", "cc0", "bsd",
-            "0bsd", "freebsd", "cecill", "commons", "domain", "rights", "spdx", "gnu", "apache", "mit")
+# License expressions: identifiers joined by and, or, with. An identifier reads like its
+# label, and means a license only there: many are everyday words.
+_IDENTIFIERS = {label: {"mulan": "mulanpsl", "mit": "mit(?: 0)?"}.get(label, label.replace("-", " ")) for label in LICENSES
+                if label not in ("bsd", "edl", "public-domain", "proprietary") and not label.startswith("cc-attribution")}
+_IDENTIFIER_VERSION = r"(?: v? ?(?P<version>[0-9](?: [0-9])?)(?! ?[0-9]))?(?: only| or later)?"
+_ANY_IDENTIFIER = (rf"(?:(?:{'|'.join(_IDENTIFIERS.values())})(?: v? ?[0-9](?: [0-9])?)?(?: only| or later)?"
+                   r"|(?:\w+ ){1,3}exception(?: [0-9] [0-9])?)")
+EXPRESSION = re.compile(r"(?<!\S)(?:spdx licen[sc]e identifier|licen[sc]ed under(?: the)?(?: terms of)?(?: the)?) "
+                        rf"{_ANY_IDENTIFIER}(?: (?:and|or|with) {_ANY_IDENTIFIER})*(?!\S)")
+
+# What licenses say without giving their name: (label, keyword, pattern).
+WORDINGS = (
+    ("mit", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software and "
+     r"associated documentation files(?: the software)? to deal in the software without restriction"),
+    ("ncsa", "hereby granted", r"permission is hereby granted free of charge to any person obtaining a copy of this software and "
+     r"associated documentation files(?: the software)? to deal with the software without restriction"),
+    ("bsl", "hereby granted", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+     r"software and accompanying documentation covered by this license"),
+    ("isc", "hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without "
+     r"fee is hereby granted provided that"),
+    ("0bsd", "hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without "
+     r"fee is hereby granted(?! provided)"),
+    ("postgresql", "hereby granted", r"permission to use copy modify and distribute this software and its documentation for any "
+     r"purpose without fee and without a written agreement is hereby granted"),
+    ("bsd-4-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are "
+     r"permitted(?: \S+){1,120}? all advertising materials mentioning features or use of this software must display"),
+    ("bsd-3-clause", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are "
+     r"permitted(?: \S+){1,120}? may be used to endorse or promote products"),
+    ("bsd", "redistribution and use", r"redistribution and use in source and binary forms with or without modification are permitted"),
+    ("zlib", "misrepresented", r"the origin of this software must not be misrepresented you must not claim that you wrote the "
+     r"original software"),
+    ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
+    ("apache", "contributor hereby", r"subject to the terms and conditions of this license each contributor hereby grants to you a "
+     r"perpetual worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("gpl", "take away your freedom", r"the licen[sc]es for most software(?: and other practical works)? are designed to take away "
+     r"your freedom to share and change"),
+)
+
+_ANCHOR_WORDS = ("license", "licence", "licensed", "licenced", "licenses", "licences", "unlicense", "cc", "cc0", "bsd",
+                 "0bsd", "freebsd", "cecill", "commons", "domain", "rights", "spdx", "gnu", "apache", "mit", "gpl", "lgpl",
+                 "agpl", "gfdl", "mpl", "cddl", "eupl", "wtfpl", "hereby", "redistribution", "misrepresented")
+# A version can follow without a space.
+_ANCHORS = tuple({word + version for word in _ANCHOR_WORDS
+                  for version in ("", "v", *(v + str(digit) for v in ("", "v") for digit in range(10)))})
 
 
 class Rule(NamedTuple):
     priority: int
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     confidence: float
     pattern: re.Pattern
+    scope: re.Pattern | None = None  # the pattern is looked for inside its matches only
 
 
 class Detection(NamedTuple):
@@ -137,21 +180,33 @@ class Detection(NamedTuple):
 
 def build_rules() -> list[Rule]:
     """Every phrasing of every license; telling phrasings and specific names first."""
-    return [Rule(len(LICENSES) * step + place, label, keyword, confidence,
-                 re.compile(r"(?<!\S)" + phrasing.replace("{name}", f"(?:{name})") + r"(?!\S)"))
-            for step, (confidence, phrasing) in enumerate(PHRASINGS)
-            for place, (label, (keyword, name)) in enumerate(LICENSES.items())]
+
+    def whole(pattern: str) -> re.Pattern:
+        return re.compile(rf"(?<!\S)(?:{pattern})(?!\S)")
+
+    named = [(label, tuple(keywords.split("|")), confidence, whole(phrasing.replace("{name}", f"(?:{name})")), None)
+             for confidence, phrasing in PHRASINGS for label, (keywords, name) in LICENSES.items()]
+    worded = [(label, (keyword,), 0.95, whole(pattern), None) for label, keyword, pattern in WORDINGS]
+    identified = [(label, ("spdx", "under"), 0.95, whole(name + _IDENTIFIER_VERSION), EXPRESSION)
+                  for label, name in _IDENTIFIERS.items()]
+    first = len(LICENSES)
+    return [Rule(priority, *rule) for priority, rule in enumerate(named[:first] + worded + identified + named[first:])]
 
 
 def scan_words(text: str, rules: list[Rule]) -> list[Detection]:
     """Detections in a text of lower-case words joined by spaces, in order of place."""
     starts = None
     found = []
-    present: dict[str, bool] = {}
+    present: dict[tuple[str, ...], bool] = {}
+    scopes = {None: [(0, len(text))]}
     for rule in rules:
-        if not present.setdefault(rule.keyword, rule.keyword in text):
+        if rule.keywords not in present:
+            present[rule.keywords] = any(keyword in text for keyword in rule.keywords)
+        if not present[rule.keywords]:
             continue
-        for match in rule.pattern.finditer(text):
+        if rule.scope not in scopes:
+            scopes[rule.scope] = [match.span() for match in rule.scope.finditer(text)]
+        for match in (m for span in scopes[rule.scope] for m in rule.pattern.finditer(text, *span)):
             if starts is None:
                 starts = np.concatenate(([0], np.flatnonzero(np.array(list(text)) == " ") + 1))
             first, last = (int(np.searchsorted(starts, p, "right")) for p in (match.start(), match.end() - 1))

@@ -177,6 +177,21 @@ def test_pieces_restore_every_text_and_score_best(odd, empty):
     assert piece_coding.encode_pieces(empty, vocabulary).count() == 0
 
 
+def spellings(pattern):
+    """Texts that a license's name pattern matches: every choice of its groups once."""
+    pattern = re.sub(r"\(\?=.*\)$", " 2 0", pattern).replace("[sc]", "s").replace("[abc]", "a").replace(r"\w+", "x")
+    pattern = re.sub(r"(?<=\w| )\?", "", pattern)
+    todo, done = [f"(?:{pattern})"], set()
+    while todo:
+        text = todo.pop()
+        group = re.search(r"\(\?:([^()]*)\)(\??)", text)
+        if group is None:
+            done.add(text)
+            continue
+        todo += [text[:group.start()] + choice + text[group.end():] for choice in group[1].split("|") + [""] * bool(group[2])]
+    return sorted(done)
+
+
 def test_license_phrases_and_suppression(spark, odd, empty):
     got = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, [
         "Licensed under the Apache License, Version 2.0.", "x CC-BY, cc by!", "The MIT license", "nothing to see"])).collect()}
@@ -197,6 +212,46 @@ def test_main_text_of_a_page(spark):
     assert main_text.extract_main_text(pages).count() == 2
 
 
+LICENSE_TEXTS = {
+    "GNU Library General Public License": "lgpl",
+    "GNU Lesser GPL, version 2.1": "lgpl-2.1",
+    "Creative Commons BY-NC-SA 4.0": "cc-by-nc-sa-4.0",
+    "SPDX-License-Identifier: MIT": "mit",
+    "SPDX-License-Identifier: Apache-2.0": "apache-2.0",
+    "SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-3-Clause": "apache-2.0,bsd-3-clause,mit",
+    "SPDX-License-Identifier: GPL-2.0-only OR GPL-3.0-or-later": "gpl-2.0,gpl-3.0",
+    "SPDX-License-Identifier: GPL-2.0-or-later WITH Classpath-exception-2.0": "gpl-2.0",
+    "Apache-2.0": "apache-2.0",
+    "It is licensed under MIT": "mit",
+    "GPLv3": "gpl-3",
+    "under the LGPL": "lgpl",
+    "MPL 2.0": "mpl-2.0",
+    "the AGPL": "agpl",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction": "mit",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that": "bsd",
+    "Eclipse Public License2": "epl-2",
+    "They moved from Harvard and MIT to a python farm": "",
+}
+
+
+def test_licenses_by_short_name_identifier_and_wording(spark):
+    got = {r.doc_id: r.labels for r in license_scan.scan_licenses(frame(spark, list(LICENSE_TEXTS))).collect()}
+    assert dict(zip(LICENSE_TEXTS, (got[k] for k in range(len(got))), strict=True)) == LICENSE_TEXTS
+
+
+def test_license_keywords_hide_no_match():
+    rules = license_scan.build_rules()
+    open_rules = [rule._replace(keywords=("",)) for rule in rules]
+    texts = [*LICENSE_TEXTS, *(text for _, name in license_scan.LICENSES.values() for text in spellings(name))]
+    for text in texts:
+        text = " ".join(re.findall("[a-z0-9]+", text.lower()))
+        for said in (text, f"released under the {text} version 2 0"):
+            found = license_scan.scan_words(said, open_rules)
+            assert license_scan.scan_words(said, rules) == found
+            assert not found or not set(said.split()).isdisjoint(license_scan._ANCHORS)
+
+
 LONG_TEXT = "<p>The first paragraph tells a long story.</p><p>The second one, which is as long, ends it.</p>"
 
 
