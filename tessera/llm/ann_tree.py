@@ -5,6 +5,7 @@ walks the tree best bin first: a priority queue holds the branches seen so far,
 by the largest inner product to expect in them, and yields leaves one by one. How many
 leaves a query visits is calibrated: a bounded set of queries is searched exhaustively,
 and visits widen until the wanted share of their true neighbours lies in visited leaves.
+A query whose leaves hold too few vectors for a full answer goes on to further ones.
 
 Leaves are searched in blocks of bounded size, so neither a crowded leaf nor a popular
 one meets in a single task. Inner products are computed in double precision on the
@@ -58,14 +59,16 @@ class Tree:
             waiting += [(child, rows[near == k]) for k, child in enumerate(self.children[node]) if (near == k).any()]
         return found
 
-    def visit(self, query: np.ndarray, count: int) -> list[int]:
-        """The first ``count`` leaves in best-bin-first order."""
+    def visit(self, query: np.ndarray, count: int, sizes: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``count`` leaves in best-bin-first order, and more until they hold
+        ``least`` vectors by the leaves' ``sizes``."""
         promise = self.centres @ query + self.spreads * math.sqrt(query @ query)
-        queue, found = [(-promise[0], 0)], []
-        while queue and len(found) < count:
+        queue, found, held = [(-promise[0], 0)], [], 0
+        while queue and (len(found) < count or held < least):
             _, node = heapq.heappop(queue)
             if not self.children[node]:
                 found.append(self.leaf[node])
+                held += sizes[self.leaf[node]] if sizes is not None else 0
             for child in self.children[node]:
                 heapq.heappush(queue, (-promise[child], child))
         return found
@@ -184,9 +187,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, vect
     needed = np.sort([orders[i][leaf] for i, leaf in zip(truth["query_id"].tolist(), truth["leaf"].tolist(), strict=True)])
     visits = int(needed[min(len(needed) - 1, math.ceil(recall * len(needed)))]) + 1 if len(needed) else 1
 
+    leaf_sizes = np.zeros(tree.leaves, np.int64)
+    for row in indexed.groupBy("leaf").count().collect():
+        leaf_sizes[row["leaf"]] = row["count"]
+
     def traverse(frames):
         for frame in frames:
-            leaves = [tree.visit(q, visits) for q in _matrix(frame["vector"])] if len(frame) else []
+            leaves = [tree.visit(q, visits, leaf_sizes, k + 1) for q in _matrix(frame["vector"])] if len(frame) else []
             yield pd.DataFrame({"query_id": frame["vec_id"], "query": frame["vector"], "leaf": leaves}).explode("leaf").astype({"leaf": "int64"})
 
     # Per leaf, how many blocks its vectors and its queries are dealt into.

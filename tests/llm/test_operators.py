@@ -332,3 +332,11 @@ def test_nearest_neighbours_against_all_vectors(spark):
         assert sorted(found) == list(range(1, 11)) and all(scores[v] == pytest.approx(s) for v, s in found.values())
     assert hits >= 0.9 * 10 * len(got)
     assert ann_tree.nearest_neighbours(table.limit(0), table, k=10).count() == 0
+
+
+def test_queries_in_small_leaves_find_as_many_neighbours(spark):
+    cluster = np.repeat(np.arange(17), [60] * 16 + [5])
+    vectors = np.eye(17)[cluster]  # equal vectors share a leaf
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = ann_tree.nearest_neighbours(table, table, k=20).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in found} == dict.fromkeys(range(len(vectors)), 20)
