@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (ann_tree, license_scan, line_dedup, line_quality, main_text, near_duplicates, packing,
-                         piece_coding, secret_scan, toxicity)
+                         piece_coding, secret_scan, token_files, toxicity)
 from tessera.session import run_folder
 from tessera.tables import load
 
@@ -95,3 +95,10 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train_toxicity(docs, load(spark, folder, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document, read back from its written token files."""
+    files = token_files.write_token_files(load(spark, folder, "documents"), run_folder(spark, "token_files"),
+                                          tokenizer_file("word_bpe_49k.json"))
+    return token_files.read_token_files(spark, files, with_ids=False)
