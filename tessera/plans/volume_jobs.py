@@ -387,7 +387,7 @@ def random_zoom(spark: SparkSession, folder: str, lo: float = 0.9, hi: float = 1
 def tiled_predict(spark: SparkSession, folder: str, predictor: inference.Predictor | None = None,
                   roi: Sequence[int] = (240, 240, 160), overlap: float = 0.5) -> DataFrame:
     """Standardised volumes scored tile by tile by ``predictor`` (identity by default)."""
-    voxels = _voxels(intensity.zscore_nonzero(_images(spark, folder)))
-    return inference.tiled_predict(voxels, _grids(spark, folder),
-                                   predictor or inference.identity_predictor, roi, overlap,
-                                   in_channels=len(volumes.MODALITY_CHANNELS))
+    slabs = intensity.zscore_nonzero(_images(spark, folder))
+    return _voxels(inference.tiled_predict(slabs, _grids(spark, folder),
+                                           predictor or inference.identity_predictor, roi, overlap,
+                                           in_channels=len(volumes.MODALITY_CHANNELS)))

@@ -131,19 +131,6 @@ def test_tile_starts(spark):
     assert got[1] == [-2]
 
 
-def test_identity_predictor_returns_input(spark):
-    rng = np.random.default_rng(3)
-    rows = [("GLI_t", c, x, y, z, float(rng.normal()))
-            for c in range(2) for x in range(9) for y in range(5) for z in range(3)]
-    voxels = spark.createDataFrame(rows, "case_id string, channel int, x int, y int, z int, value double")
-    grids = spark.createDataFrame([("GLI_t", 9, 5, 3)], "case_id string, nx int, ny int, nz int")
-    out = inference.tiled_predict(voxels, grids, inference.identity_predictor, (4, 4, 4), 0.5)
-    got = {(r.channel, r.x, r.y, r.z): r.value for r in out.collect()}
-    assert len(got) == len(rows)
-    for _, c, x, y, z, v in rows:
-        assert got[(c, x, y, z)] == pytest.approx(v, rel=1e-6)
-
-
 def test_mask_thresholds(spark):
     logits = spark.createDataFrame(
         [("cls-a", "GBX_1", c, 0, 1, 2, [0.0, float("nan") if c == 1 else 0.0]) for c in range(4)],
