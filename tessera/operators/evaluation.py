@@ -20,7 +20,7 @@ def _sum(arr):
     return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
 
 
-def _paired(pred: DataFrame, truth: DataFrame) -> DataFrame:
+def paired_slabs(pred: DataFrame, truth: DataFrame) -> DataFrame:
     t = truth.select("case_id", "channel", "z", F.col("nx").alias("t_nx"),
                      F.col("ny").alias("t_ny"), F.col("values").alias("t"))
     joined = pred.join(t, ["case_id", "channel", "z"])
@@ -31,7 +31,7 @@ def _paired(pred: DataFrame, truth: DataFrame) -> DataFrame:
 def dice_per_case(pred: DataFrame, truth: DataFrame) -> DataFrame:
     """(run_id, case_id, channel, dice): 2*sum(p*t) / (sum(p) + sum(t)), NULL when the
     truth has no voxel on."""
-    paired = _paired(pred, truth).select(
+    paired = paired_slabs(pred, truth).select(
         "run_id", "case_id", "channel",
         _sum(F.zip_with("values", "t", lambda p, t: p * t)).alias("spt"),
         _sum(F.col("values")).alias("sp"), _sum(F.col("t")).alias("st"))
@@ -74,7 +74,7 @@ def soft_dice_loss(pred_logits: DataFrame, truth: DataFrame, apply_sigmoid: bool
     pred = pred_logits
     if apply_sigmoid:
         pred = pred.withColumn("values", F.transform("values", sigmoid))
-    paired = _paired(pred, truth).select(
+    paired = paired_slabs(pred, truth).select(
         "run_id", "case_id", "channel",
         _sum(F.zip_with("values", "t", lambda p, t: p * t)).alias("spt"),
         _sum(F.transform("values", lambda p: p * p)).alias("spp"),

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import tables
-from tessera.operators import (cohort, evaluation, geometry, inference, intensity, labels, masks,
-                               slab_geometry, slices, training_logs)
+from tessera.operators import (cohort, evaluation, geometry, inference, intensity, labels, lesions, masks,
+                               slab_geometry, slices, training_logs, volumetry)
 from tessera.functions.positions import with_positions
 from tessera.session import checkpointed, run_folder
 from tessera.sources import volumes
@@ -187,6 +187,31 @@ def dice_per_case(spark: SparkSession, folder: str, include_background: bool = F
     return _dice_rows(spark, folder, include_background)
 
 
+def _for_both_kinds(spark: SparkSession, folder: str, measure) -> DataFrame:
+    """``measure(predicted, true)`` of region runs and of class runs without background."""
+    classes = _cls_masks(spark, folder).where(F.col("channel") != 0)
+    return (measure(_reg_masks(spark, folder), _region_truth(spark, folder))
+            .unionByName(measure(classes, _class_truth(spark, folder))))
+
+
+def lesion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The separate lesions of every predicted and true mask, and how far they overlap."""
+    return _for_both_kinds(spark, folder, lesions.lesion_report)
+
+
+def boundary_distances(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the boundaries of predicted and true masks lie apart, in mm."""
+    grids = _load(spark, folder, "scan_grids")
+    return _for_both_kinds(spark, folder, lambda pred, truth: lesions.boundary_distances(pred, truth, grids))
+
+
+def tumour_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted tumour volume of every case and region beside the true one, in ml."""
+    classes = volumetry.region_masks_of_classes(masks.merge_masks(_cls_masks(spark, folder)))
+    return volumetry.tumour_volumes(_reg_masks(spark, folder).unionByName(classes), _region_truth(spark, folder),
+                                    _load(spark, folder, "scan_grids"))
+
+
 def dice_per_class(spark: SparkSession, folder: str) -> DataFrame:
     """Mean Dice per run and channel over cases."""
     return evaluation.dice_per_class(_dice_rows(spark, folder))
