@@ -11,11 +11,11 @@ from tessera.session import build_session, run_folder
 
 
 def _jobs():
-    from tessera.plans import cohort_jobs, search_jobs, volume_jobs
+    from tessera.plans import cohort_jobs, news_jobs, scoring_jobs, search_jobs, volume_jobs
     from tessera.streaming import jobs as stream_jobs
 
     found = {}
-    for module in (search_jobs, volume_jobs, cohort_jobs, stream_jobs):
+    for module in (search_jobs, news_jobs, volume_jobs, cohort_jobs, scoring_jobs, stream_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
@@ -36,14 +36,6 @@ def _read(spark, path: str, kind: str, fmt: str):
     return read_query_text(spark, path)
 
 
-def _stopwords(path: str | None) -> tuple[str, ...] | None:
-    """The words of a file with one word per line; None without a file."""
-    if path is None:
-        return None
-    with open(path, encoding="utf-8") as lines:
-        return tuple(word for line in lines if (word := line.strip()))
-
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tessera")
     parser.add_argument("--master", default=None, help="Spark master, for example local[8]")
@@ -64,9 +56,10 @@ def main(argv: list[str] | None = None) -> int:
         command.add_argument("--arithmetic", choices=("truncated", "exact"), default="truncated")
     for command in (s, b, i):
         command.add_argument("--out", default=None, help="results folder (default: a new run folder)")
+    for command in (s, b):  # an index is searched the way it was built
         command.add_argument("--no-stemming", action="store_true")
-        command.add_argument("--stopwords", default=None, help="file with one stopword per line (default: Spark's "
-                             "English list); an index is searched with the list it was built with")
+        command.add_argument("--stopwords", default=None,
+                             help="file with one stopword per line (default: Spark's English list)")
 
     j = sub.add_parser("job", help="run one named job over a folder of tables")
     j.add_argument("name")
@@ -78,10 +71,14 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.command != "job":
+        from tessera.functions.text import read_stopwords
         from tessera.plans import search
 
         out = args.out or run_folder(spark, args.command)
-        settings = search.SearchSettings(stemming=not args.no_stemming, stopwords=_stopwords(args.stopwords))
+        settings = search.SearchSettings()
+        if args.command != "search-index":
+            words = None if args.stopwords is None else read_stopwords(spark, args.stopwords)
+            settings = settings.with_(stemming=not args.no_stemming, stopwords=words)
         if args.command == "build-index":
             search.build_index(spark, _read(spark, args.articles, "articles", args.articles_format), out, settings)
             print(json.dumps({"out": out}))
@@ -92,8 +89,7 @@ def main(argv: list[str] | None = None) -> int:
             records = _read(spark, args.articles, "articles", args.articles_format)
             hits = search.run_search(spark, records, queries, out, settings)
         else:
-            search.search_index(spark, args.index, queries, settings).write.parquet(f"{out}/hits")
-            hits = spark.read.parquet(f"{out}/hits")
+            hits = search.search_index(spark, args.index, queries, out, settings)
         print(json.dumps({"out": out, "hits": hits.count()}))
         return 0
     jobs = _jobs()

@@ -102,3 +102,9 @@ def stem_dictionary(token_frame: DataFrame, column: str = "token",
     distinct = token_frame.select(column).distinct()
     term = stem(F.col(column)) if enabled else F.col(column)
     return distinct.select(F.col(column).alias("token"), term.alias("term"))
+
+
+def read_stopwords(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The words of a text file with one word per line, in lower case."""
+    lines = spark.read.text(path).select(F.lower(F.trim("value")).alias("word"))
+    return tuple(sorted(r.word for r in lines.where("word <> ''").distinct().collect()))

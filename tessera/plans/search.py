@@ -13,6 +13,7 @@ is computed once and lost executors cost only the tasks of the current stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from functools import cached_property
 
@@ -91,7 +92,8 @@ class SearchResult:
     the stages it needs, so asking for an early stage never ranks anything."""
 
     def __init__(self, spark: SparkSession, query_lines: DataFrame, lengths: DataFrame,
-                 postings: DataFrame, settings: SearchSettings, term_stats: DataFrame | None = None):
+                 postings: DataFrame | Callable[[DataFrame], DataFrame], settings: SearchSettings,
+                 term_stats: DataFrame | None = None):
         check_arithmetic(settings.arithmetic)
         self._spark, self._settings, self._keep = spark, settings, _keep(settings)
         self._lengths, self._postings, self._all_term_stats = lengths, postings, term_stats
@@ -111,7 +113,8 @@ class SearchResult:
     @cached_property
     def matching(self) -> DataFrame:
         """(term, doc_id, tf)"""
-        return self._keep(index.matching_postings(self._postings, self.vocabulary))
+        postings = self._postings(self.vocabulary) if callable(self._postings) else self._postings
+        return self._keep(index.matching_postings(postings, self.vocabulary))
 
     @cached_property
     def term_stats(self) -> DataFrame:
@@ -146,10 +149,11 @@ class SearchResult:
 
 
 def score_queries(spark: SparkSession, query_lines: DataFrame, lengths: DataFrame,
-                  postings: DataFrame, settings: SearchSettings,
+                  postings: DataFrame | Callable[[DataFrame], DataFrame], settings: SearchSettings,
                   term_stats: DataFrame | None = None) -> SearchResult:
     """Answer every distinct query of ``query_lines`` against an analysed corpus.
 
+    ``postings`` may be a function that reads those of a vocabulary from an index.
     ``term_stats`` (term, cf, df) may come precomputed from an index; otherwise it
     is aggregated from the postings of query terms.
     """
@@ -223,12 +227,22 @@ def build_index(spark: SparkSession, records: DataFrame, out: str,
     index_store.build(spark, records, out, settings)
 
 
-def search_index(spark: SparkSession, folder: str, query_lines: DataFrame,
+def search_opened(spark: SparkSession, opened, query_lines: DataFrame, settings: SearchSettings) -> SearchResult:
+    """Answer the query log from an opened index. Queries are analysed as its texts were."""
+    alike = settings.with_(stopwords=opened.settings.stopwords, stemming=opened.settings.stemming)
+    return score_queries(spark, query_lines, opened.documents, opened.postings_of, alike, term_stats=opened.terms)
+
+
+def search_index(spark: SparkSession, folder: str, query_lines: DataFrame, out: str,
                  settings: SearchSettings = SearchSettings()) -> DataFrame:
-    """Answer the query log from an index written by ``build_index``."""
+    """Answer the query log from an index written by ``build_index``, without the feed.
+
+    Hits and one text report per query are written under ``out``; the index stays as it
+    is. A missing or unfinished index is an error."""
     from tessera.plans import index_store
 
-    idx = index_store.open_index(spark, folder)
-    result = score_queries(spark, query_lines, idx.documents, idx.postings, settings,
-                           term_stats=idx.terms)
-    return result.hits
+    result = search_opened(spark, index_store.open_index(spark, folder), query_lines, settings)
+    result.hits.write.mode("errorifexists").parquet(f"{out}/hits")
+    hits = spark.read.parquet(f"{out}/hits")
+    reports.write_reports(reports.ranking_report(result.queries, hits), f"{out}/reports")
+    return hits

@@ -14,7 +14,7 @@ from tessera import tables
 from tessera.functions import text
 from tessera.operators import analysis, grouping, index, ranking, reports, scoring
 from tessera.plans import index_store
-from tessera.plans.search import (SearchSettings, analyse_corpus, run_search, score_queries,
+from tessera.plans.search import (SearchSettings, analyse_corpus, run_search, score_queries, search_opened,
                                   search, stage_counts)
 from tessera.session import checkpointed, run_folder
 from tessera.sources import articles as article_source
@@ -218,9 +218,7 @@ def search_with_index(spark: SparkSession, folder: str, out: str | None = None)
     """Build the index, then answer all distinct queries reading only the index."""
     out = out or run_folder(spark, "search_index")
     index_store.build(spark, _records(spark, folder), out)
-    idx = index_store.open_index(spark, out)
-    return score_queries(spark, _lines(spark, folder), idx.documents, idx.postings,
-                         SearchSettings(), term_stats=idx.terms).hits
+    return search_opened(spark, index_store.open_index(spark, out), _lines(spark, folder), SearchSettings()).hits
 
 
 # Records published before this instant (epoch ms, 2025-01-01 UTC) form the initial load

@@ -39,7 +39,7 @@ def index_batches(spark: SparkSession, out: str, settings: SearchSettings = Sear
         if current is None:
             index_store.build(spark, batch, target, settings)
         else:
-            index_store.merge(spark, current, batch, target, settings)
+            index_store.merge(spark, current, batch, target)
         spark.createDataFrame([(batch_id, target)], "batch_id long, folder string") \
             .write.mode("append").parquet(f"{out}/log")
 

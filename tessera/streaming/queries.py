@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import index_store
-from tessera.plans.search import SearchSettings, score_queries
+from tessera.plans.search import SearchSettings, search_opened
 
 
 def answer_batches(spark: SparkSession, index_folder: str, out: str,
@@ -20,8 +20,7 @@ def answer_batches(spark: SparkSession, index_folder: str, out: str,
     idx = index_store.open_index(spark, index_folder)
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        hits = score_queries(spark, batch, idx.documents, idx.postings, settings,
-                             term_stats=idx.terms).hits
+        hits = search_opened(spark, idx, batch, settings).hits
         hits.write.mode("overwrite").parquet(f"{out}/results/batch={batch_id}")
 
     return answer

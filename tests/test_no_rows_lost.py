@@ -49,4 +49,4 @@ def test_long_queries_get_their_report_file(spark, tmp_path):
     rendered = spark.createDataFrame([("q" * 1000, "name", "q\n")], "query string, file_name string, report string")
     reports.write_reports(rendered, str(tmp_path / "out"))
     folder = rendered.select(F.md5("query")).first()[0]
-    assert (tmp_path / "out" / f"report_id={folder}").is_dir()
+    assert (tmp_path / "out" / f"report={'q' * 200}-{folder}").is_dir()

@@ -20,7 +20,7 @@ def test_an_index_gives_the_hits_of_a_direct_search(spark, data_dir, tmp_path, c
     direct = _run(capsys, "search", "--articles", articles, "--queries", queries, "--out", str(tmp_path / "a"), *own)
     _run(capsys, "build-index", "--articles", articles, "--out", str(tmp_path / "index"), *own)
     found = _run(capsys, "search-index", "--index", str(tmp_path / "index"), "--queries", queries,
-                 "--out", str(tmp_path / "b"), *own)
+                 "--out", str(tmp_path / "b"))
     assert direct["hits"] == found["hits"] > 0
     one, other = (spark.read.parquet(str(tmp_path / run / "hits")).select("query", "rank", "doc_id") for run in "ab")
     assert one.exceptAll(other).isEmpty()

@@ -1,4 +1,3 @@
-import hashlib
 import json
 import math
 
@@ -182,13 +181,13 @@ def test_report_files(spark, golden_inputs, tmp_path):
     assert by_query["fox"].report == "fox\n"
     assert by_query["gold bank"].file_name.startswith("gold_bank-")
     reports.write_reports(rendered, str(tmp_path / "out"))
-    folders = glob.glob(str(tmp_path / "out" / "report_id=*"))
+    folders = glob.glob(str(tmp_path / "out" / "report=*"))
     assert len(folders) == len(GOLDEN_QUERIES)
     for folder in folders:
         files = [f for f in os.listdir(folder) if f.startswith("part-")]
         assert len(files) == 1
-        name = os.path.basename(folder)[len("report_id="):]
-        want = next(r.report for r in by_query.values() if hashlib.md5(r.query.encode()).hexdigest() == name)
+        name = os.path.basename(folder)[len("report="):]
+        want = next(r.report for r in by_query.values() if r.file_name == name)
         assert open(os.path.join(folder, files[0])).read() == want
 
 
