@@ -1,8 +1,9 @@
 """Packing of tokenised documents into fixed-length training sequences.
 
 Shortest-pack-first over the length histogram: documents are cut into pieces of at most
-``max_tokens`` tokens, lengths are placed longest first, each into the open packing
-pattern with the fewest free tokens that still takes it, and pattern counts are updated.
+``max_tokens`` tokens, lengths are placed longest first, each into the packing pattern
+with the most free tokens, and pattern counts are updated. A new pattern is begun only when
+no open one has room.
 The histogram has at most ``max_tokens`` entries, so planning costs the same for any
 corpus. Pieces then find their sequence and offset by their rank among pieces of equal
 length.
@@ -14,8 +15,6 @@ table gives no sequences.
 
 from __future__ import annotations
 
-import re
-import struct
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -26,61 +25,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.token_ids import token_coder, with_end_token
+from tessera.llm.word_codes import spans
+from tessera.llm.words import blocks
 from tessera.session import checkpointed
 
-# Texts of these characters are coded word by word; others are encoded whole.
-_PLAIN = re.compile(r"[\t\n\r\x20-\x7E\u00C0-\u017F]*")
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
-
-
-class _Cache(dict):
-    """A dictionary that computes missing values and starts anew when it is full."""
-
-    def __init__(self, compute, limit: int):
-        super().__init__()
-        self.compute, self.limit = compute, limit
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[key] = self.compute(key)
-        return value
-
-
-class WordCoder:
-    """Token ids of a text from a cache of its words.
-
-    Made for byte-level vocabularies that lower-case, drop white space and split words
-    into runs of letters, single digits and runs of other marks. The vocabulary's own
-    model codes each distinct run once. Texts with characters outside plain Latin, or
-    with markers like ``<|``, go through the whole tokenizer.
-    """
-
-    def __init__(self, path: str, cache_words: int = 500_000):
-        from tokenizers import Tokenizer, pre_tokenizers
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        visible = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.visible = {c: visible.pre_tokenize_str(chr(c))[0][0]
-                        for c in [*range(0x21, 0x7F), *range(0xC0, 0x180), 0x307]}
-        self.parts = _Cache(self._code_part, cache_words)
-        self.words = _Cache(self._code_word, cache_words)
-
-    def _code_part(self, part: str) -> bytes:
-        ids = [token.id for token in self.model.tokenize(part.translate(self.visible))]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _code_word(self, word: str) -> bytes:
-        return b"".join(map(self.parts.__getitem__, _PARTS.findall(word.lower())))
-
-    def encode(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if "<|" in text or not _PLAIN.fullmatch(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.words.__getitem__, text.split()))
-
-
 PIECES = ("doc_id long, piece long, start long, length long, ids_crc32 long, doc_tokens long, "
           "task int, place long")
 
@@ -88,28 +37,33 @@ PIECES = ("doc_id long, piece long, start long, length long, ids_crc32 long, doc
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_token: int = 2, max_tokens: int = 4096) -> DataFrame:
     """Tokenise ``docs`` and cut each document into pieces; ``place`` counts a task's
     pieces of equal length."""
-    end = struct.pack("<I", end_token)
+    names = [p.split()[0] for p in PIECES.split(", ")]
 
     def cut(batches):
-        coder = WordCoder(tokenizer_path)
+        coder = token_coder(tokenizer_path)
         task = TaskContext.get().partitionId()
-        seen: dict[int, int] = defaultdict(int)
+        seen = np.zeros(max_tokens + 1, np.int64)
         row = 0
         for batch in batches:
-            out = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = coder.encode(text.as_py() or "") + end
-                total = len(ids) // 4
-                for start in range(0, total, max_tokens):
-                    part = ids[4 * start:4 * (start + max_tokens)]
-                    length = len(part) // 4
-                    out.append((doc_id, row, start, length, zlib.crc32(part), total, task, seen[length]))
-                    seen[length] += 1
-                row += 1
-            types = [pa.int64()] * 6 + [pa.int32(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)]
-                                             if out else [pa.array([], t) for t in types],
-                                             names=[p.split()[0] for p in PIECES.split(", ")])
+            for block in blocks(batch.column(1), 2 << 20):
+                ids, sizes = with_end_token(*coder.encode(block), end_token)
+                # Pieces of each document: full ones, then what is left.
+                count = -(-sizes // max_tokens)
+                doc = np.repeat(np.arange(block.rows), count)
+                start = spans(np.zeros(block.rows, np.int64), count) * max_tokens
+                length = np.minimum(sizes[doc] - start, max_tokens)
+                at = (np.cumsum(sizes) - sizes)[doc] + start
+                sums = [zlib.crc32(ids[a:a + n]) for a, n in zip(at.tolist(), length.tolist(), strict=True)]
+                order = np.argsort(length, kind="stable")
+                first = np.searchsorted(length[order], length[order])
+                place = np.empty(len(length), np.int64)
+                place[order] = np.arange(len(length)) - first + seen[length[order]]
+                seen += np.bincount(length, minlength=max_tokens + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, block.rows).take(pa.array(doc)), pa.array(row + doc),
+                     pa.array(start), pa.array(length), pa.array(sums, pa.int64()), pa.array(sizes[doc]),
+                     pa.array([task] * len(doc), pa.int32()), pa.array(place)], names=names)
+                row += block.rows
 
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
@@ -121,26 +75,19 @@ def plan_patterns(histogram: dict[int, int], max_tokens: int) -> list[tuple[tupl
     for length in sorted(histogram, reverse=True):
         left = histogram[length]
         while left:
-            fits = np.flatnonzero(free[length:])
-            if not len(fits):
-                per = 1
-                room, made = max_tokens - length, ()
-                count = left
-            else:
-                room = int(fits[0]) + length
+            room = int(widest[-1]) if len(widest := np.flatnonzero(free)) else 0
+            if room >= length:
                 made, count = open_patterns[room].popitem()
-                if not open_patterns[room]:
-                    free[room] = False
-                per, count = 1, count
+                per = 1
                 if count > left:
                     open_patterns[room][made] = count - left
-                    free[room] = True
                     count = left
-                room -= length
-            # Equal lengths go on filling the same pattern as long as all of them fit.
-            more = min(room // length, left // count - 1)
-            per += more
-            room -= more * length
+                free[room] = bool(open_patterns[room])
+            else:  # the new pattern has the most room, so it takes equal lengths until it is full
+                room, made = max_tokens, ()
+                per = min(room // length, left)
+                count = left // per
+            room -= per * length
             left -= per * count
             pattern = made + (length,) * per
             open_patterns[room][pattern] = open_patterns[room].get(pattern, 0) + count

@@ -16,14 +16,18 @@ and ids are coded row by row.
 from __future__ import annotations
 
 import math
-import re
-import struct
+import uuid
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from tessera.llm.word_codes import WordCodes, spans
+from tessera.llm.words import Block, blocks, per_row
+
 MARKER = "▁"
 PIECE_COST = 8.0
 
@@ -113,88 +117,145 @@ class Vocabulary:
         return cls.from_pieces([model.id_to_piece(k) for k in numbers], scores, special)
 
 
+# Longer words are searched one by one, so that the tables of a batch stay small.
+LONG_WORD = 96
+
+
 class PieceCoder:
-    """Codes texts; keeps the codes of recent words, as pieces never join two words."""
+    """Codes blocks of texts. Pieces never join two words, so each distinct word is searched
+    once, together with the other new words of its block."""
 
-    def __init__(self, vocabulary: Vocabulary, cache_words: int = 500_000):
-        trie = vocabulary.trie
-        self.base, self.check, self.value = trie.base.tolist(), trie.check.tolist(), trie.value.tolist()
-        self.scores, self.byte_pieces = vocabulary.scores, vocabulary.byte_pieces
-        self.byte_cost = min(vocabulary.scores[k] for k in set(trie.value.tolist()) - {-1}) - 10.0
+    def __init__(self, vocabulary: Vocabulary):
+        self.trie, self.byte_pieces = vocabulary.trie, np.array(vocabulary.byte_pieces)
+        self.scores = np.array(vocabulary.scores)
+        self.byte_cost = self.scores[np.unique(self.trie.value[self.trie.value >= 0])].min() - 10.0
         bytes_of = dict(zip(vocabulary.byte_pieces, (bytes([b]) for b in range(256)), strict=True))
-        self.spelled = [bytes_of.get(k, p.replace(MARKER, " ").encode()) for k, p in enumerate(vocabulary.pieces)]
-        self.cache: dict[str, bytes] = {}
-        self.cache_words = cache_words
-        joined = any(MARKER in p.lstrip(MARKER) or "\n" in p for p in vocabulary.pieces)
-        self.words = re.compile(r"(?s).+" if joined else r"\n| *[^ \n]+| +")
-
-    def best_pieces(self, word: str) -> list[int]:
-        """Viterbi search over one stretch of text, spaces still written as spaces."""
-        data = word.replace(MARKER, "\0" * 3).replace(" ", MARKER).encode()
-        raw = word.replace(" ", MARKER).encode()
-        size = len(data)
-        best, back = [-math.inf] * (size + 1), [(0, -1)] * (size + 1)
-        best[0] = 0.0
-        base, check, value, scores = self.base, self.check, self.value, self.scores
-        for start in range(size):
-            so_far = best[start]
-            if so_far == -math.inf:
-                continue
-            state = 0
-            for at in range(start, size):
-                following = base[state] + data[at] + 1
-                if check[following] != state:
+        spelled = [bytes_of.get(k, p.replace(MARKER, " ").encode()) for k, p in enumerate(vocabulary.pieces)]
+        self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
+        self.spelled_sizes = np.array([len(s) for s in spelled], np.int64)
+        self.whole = any(MARKER in p.lstrip(MARKER) or "\n" in p for p in vocabulary.pieces)
+        self.table = WordCodes(self._code)
+
+    def _best_pieces(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Viterbi search over all ``words`` together, spaces still written as spaces: piece
+        numbers in one array, and their number per word."""
+        mark = MARKER.encode()
+        data = [w.replace(mark, b"\0" * 3).replace(b" ", mark) for w in words]
+        sizes = np.array([len(d) for d in data])
+        order = np.argsort(-sizes, kind="stable")
+        sizes, width = sizes[order], int(sizes.max())
+        text = np.frombuffer(b"".join(data[k].ljust(width, b"\0") for k in order), np.uint8).reshape(-1, width)
+        raw = np.frombuffer(b"".join(words[k].replace(b" ", mark).ljust(width, b"\0") for k in order),
+                            np.uint8).reshape(-1, width)
+        best = np.full((len(data), width + 1), -np.inf)
+        best[:, 0] = 0.0
+        origin, piece = np.zeros((2, len(data), width + 1), np.int32)
+        base, check, value = self.trie.base, self.trie.check, self.trie.value
+        for start in range(width):
+            # Words are sorted by length: those that reach this far come first.
+            rows = np.flatnonzero(best[:np.searchsorted(-sizes, -start), start] > -np.inf)
+            so_far, state, at = best[rows, start], np.zeros(len(rows), np.int32), start
+            walking, scored = rows, so_far
+            while len(walking):
+                following = base[state] + text[walking, at] + 1
+                on = (check[following] == state) & (at < sizes[walking])
+                walking, state, scored = walking[on], following[on], scored[on]
+                at += 1
+                found = value[state]
+                total = scored + self.scores[found]
+                better = np.flatnonzero((found >= 0) & (total > best[walking, at]))
+                best[walking[better], at] = total[better]
+                origin[walking[better], at], piece[walking[better], at] = start, found[better]
+                if at == width:
                     break
-                state = following
-                piece = value[state]
-                if piece >= 0 and so_far + scores[piece] > best[at + 1]:
-                    best[at + 1], back[at + 1] = so_far + scores[piece], (start, piece)
-            if so_far + self.byte_cost > best[start + 1]:
-                best[start + 1], back[start + 1] = so_far + self.byte_cost, (start, -1)
-        found, at = [], size
-        while at:
-            start, piece = back[at]
-            found.append(piece if piece >= 0 else self.byte_pieces[raw[start]])
-            at = start
-        return found[::-1]
-
-    def encode(self, text: str) -> bytes:
-        """Piece numbers as little-endian 32-bit integers."""
-        if not text:
-            return b""
-        cache, parts = self.cache, []
-        for word in self.words.findall(" " + text):
-            coded = cache.get(word)
-            if coded is None:
-                if len(cache) >= self.cache_words:
-                    cache.clear()
-                found = self.best_pieces(word)
-                coded = cache[word] = struct.pack(f"<{len(found)}i", *found)
-            parts.append(coded)
-        return b"".join(parts)
-
-    def decode(self, pieces: list[int]) -> str:
-        """The text that the pieces spell, without the leading marker."""
-        return b"".join(map(self.spelled.__getitem__, pieces))[1:].decode("utf-8", "replace")
+            better = so_far + self.byte_cost > best[rows, start + 1]
+            rows = rows[better]
+            best[rows, start + 1] = so_far[better] + self.byte_cost
+            origin[rows, start + 1], piece[rows, start + 1] = start, -1
+        rows, at, steps = np.arange(len(data)), sizes.copy(), []
+        while len(rows):
+            found, before = piece[rows, at], origin[rows, at]
+            steps.append((rows, np.where(found >= 0, found, self.byte_pieces[raw[rows, before]])))
+            rows, at = rows[before > 0], before[before > 0]
+        row, codes = (np.concatenate(part)[::-1] for part in zip(*steps, strict=True))
+        place = np.argsort(order[row], kind="stable")
+        return codes[place].astype(np.uint32), np.bincount(row, minlength=len(data))[np.argsort(order)]
+
+    def _code(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+        together: list[bytes] = []
+        for word in words:
+            if together and (len(together) == 20_000 or len(word) > LONG_WORD or len(together[0]) > LONG_WORD):
+                parts.append(self._best_pieces(together))
+                together = []
+            together.append(word)
+        parts.append(self._best_pieces(together))
+        return tuple(np.concatenate(part) for part in zip(*parts, strict=True))
+
+    def encode_block(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """Piece numbers of all texts of ``block`` in one array, and their number per text."""
+        full = np.diff(block.bounds) > 0
+        data = np.insert(block.data, block.bounds[:-1][full], ord(" "))
+        spaced = Block(block.first, data, block.bounds + np.concatenate(([0], np.cumsum(full))))
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(block.rows, np.int64)
+        edge = np.zeros(len(data) + 1, bool)
+        edge[spaced.bounds] = True
+        if not self.whole:  # a word takes the spaces before it; line breaks stand alone
+            line, space = data == ord("\n"), data == ord(" ")
+            edge[:-1] |= line
+            edge[1:] |= line
+            edge[1:-1] |= space[1:] & ~space[:-1]
+        at = np.flatnonzero(edge)
+        codes, sizes = self.table.look_up(spaced, at[:-1], at[1:])
+        return codes, per_row(np.searchsorted(spaced.bounds, at[:-1], "right") - 1, block.rows, sizes)
+
+    def encode(self, text: str) -> list[int]:
+        """Piece numbers of one text."""
+        data = np.frombuffer(text.encode(), np.uint8)
+        return self.encode_block(Block(0, data, np.array([0, len(data)])))[0].tolist()
+
+    def decode(self, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """UTF-8 bytes of all texts that the pieces spell, without the leading marker, in one
+        array, and their number per text."""
+        starts = np.cumsum(self.spelled_sizes) - self.spelled_sizes
+        lengths = self.spelled_sizes[codes]
+        ends = np.concatenate(([0], np.cumsum(lengths)))[np.concatenate(([0], np.cumsum(sizes)))]
+        data = self.spelled[spans(starts[codes], lengths)]
+        full = np.diff(ends) > 0
+        return np.delete(data, ends[:-1][full]), np.diff(ends) - full
+
+
+@lru_cache(maxsize=2)
+def _coder(key: str, shared: Broadcast) -> PieceCoder:
+    """The coder of a vocabulary; a worker process makes it once and uses it in all its tasks."""
+    return PieceCoder(shared.value)
 
 
 def encode_pieces(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id``, ``pieces`` (numbers in order), ``n_pieces`` and ``restored``, whether
     decoding gives the text back, for every row of ``docs``."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared, key = docs.sparkSession.sparkContext.broadcast(vocabulary), uuid.uuid4().hex
 
     def encode(batches):
-        coder = PieceCoder(shared.value)
+        coder = _coder(key, shared)
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                part = batch.slice(first, 500)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                coded = [np.frombuffer(coder.encode(t), "<i4") for t in texts]
-                restored = [coder.decode(c.tolist()) == t for c, t in zip(coded, texts, strict=True)]
-                limits = np.cumsum([0, *map(len, coded)])
+            for block in blocks(batch.column(1)):
+                codes, sizes = coder.encode_block(block)
+                data, lengths = coder.decode(codes, sizes)
+                restored = lengths == np.diff(block.bounds)
+                if restored.all():
+                    wrong = block.totals(data != block.data)
+                    restored = wrong[block.bounds[1:]] == wrong[block.bounds[:-1]]
+                else:
+                    ends = np.cumsum(lengths)
+                    restored = np.array([data[e - n:e].tobytes() == block.text(row)
+                                         for row, (e, n) in enumerate(zip(ends, lengths, strict=True))])
+                limits = np.concatenate(([0], np.cumsum(sizes)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(np.concatenate(coded))),
-                     pa.array(np.diff(limits)), pa.array(restored)],
+                    [batch.column(0).slice(block.first, block.rows),
+                     pa.ListArray.from_arrays(pa.array(limits, pa.int32()), pa.array(codes.view(np.int32))),
+                     pa.array(sizes), pa.array(restored)],
                     names=["doc_id", "pieces", "n_pieces", "restored"])
 
     return docs.select("doc_id", "text").mapInArrow(

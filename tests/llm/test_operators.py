@@ -156,6 +156,22 @@ def test_packing_is_gapless_and_gives_every_text_back(spark, odd, size):
     assert {r.doc_id for r in packing.pack_documents(odd, path).collect()} == {r[0] for r in ODD}
 
 
+def test_lengths_go_where_most_room_is_left():
+    assert sorted(packing.plan_patterns({10: 1, 8: 1, 6: 1}, 16)) == [((8, 6), 1), ((10,), 1)]
+    draw = random.Random(2)
+    histogram = {n: draw.randrange(1, 9) for n in draw.sample(range(1, 65), 40)}
+    bins = []  # each length placed on its own
+    for length in sorted((n for n, count in histogram.items() for _ in range(count)), reverse=True):
+        widest = min(bins, key=sum, default=[64])
+        if sum(widest) + length > 64:
+            bins.append(widest := [])
+        widest.append(length)
+    planned = packing.plan_patterns(histogram, 64)
+    assert sorted(64 - sum(p) for p, count in planned for _ in range(count)) == sorted(64 - sum(b) for b in bins)
+    placed = {n: sum(p.count(n) * count for p, count in planned) for n in histogram}
+    assert placed == histogram
+
+
 # ---- texts, labels and models
 
 def test_pieces_restore_every_text_and_score_best(odd, empty):
@@ -170,7 +186,7 @@ def test_pieces_restore_every_text_and_score_best(odd, empty):
                     for k in range(257, len(names)) if text.startswith(names[k])), default=-1e9)
 
     for text in ("abba", "bab ab", "a  ba", "babab"):
-        found = np.frombuffer(coder.encode(text), "<i4").tolist()
+        found = coder.encode(text)
         assert sum(scores[k] for k in found) == pytest.approx(best("▁" + text.replace(" ", "▁")))
     got = piece_coding.encode_pieces(odd, vocabulary).collect()
     assert len(got) == len(ODD) and all(r.restored for r in got)
