@@ -47,17 +47,24 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
             .withColumn("n_chars", F.length("text").cast("long")))
 
 
-def secret_ledger(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """A ledger of all contents of ``docs``, written to the shared folder."""
-    path = run_folder(spark, "secret_ledger")
-    secret_scan.scan_new_contents(docs).write.parquet(path)
+def secret_ledger(spark: SparkSession, docs: DataFrame, earlier: str | None = None,
+                  path: str | None = None) -> DataFrame:
+    """A ledger of all contents of ``docs``, written to ``path`` or a new shared folder. With
+    the path of an ``earlier`` ledger only contents new to it are scanned; both are kept."""
+    path = path or run_folder(spark, "secret_ledger")
+    known = None if earlier is None else spark.read.parquet(earlier)
+    fresh = secret_scan.scan_new_contents(docs, known)
+    if known is not None:
+        fresh.write.parquet(f"{path}-new")
+        fresh = secret_scan.merge_ledgers(known, spark.read.parquet(f"{path}-new"))
+    fresh.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts and places of secrets in every document."""
+def find_secrets(spark: SparkSession, folder: str, earlier: str | None = None) -> DataFrame:
+    """Counts and places of secrets in every document; ``earlier`` names a ledger to go on from."""
     docs = load(spark, folder, "documents").select("doc_id", "text")
-    found = secret_scan.find_secrets(docs, secret_ledger(spark, docs))
+    found = secret_scan.find_secrets(docs, secret_ledger(spark, docs, earlier))
 
     def of(*kinds: str):
         return F.filter("secret_spans", lambda s: s["kind"].isin(*kinds))

@@ -19,6 +19,7 @@ label strings and score 0. Repeated rows and ids are scanned row by row.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from typing import NamedTuple
 
 import numpy as np
@@ -178,11 +179,16 @@ class Detection(NamedTuple):
     confidence: float
 
 
+def _whole_words(pattern: str) -> str:
+    """``pattern`` between the spaces that join words; other white space is part of a word."""
+    return rf"(?<![^ ])(?:{pattern})(?![^ ])"
+
+
 def build_rules() -> list[Rule]:
     """Every phrasing of every license; telling phrasings and specific names first."""
 
     def whole(pattern: str) -> re.Pattern:
-        return re.compile(rf"(?<!\S)(?:{pattern})(?!\S)")
+        return re.compile(_whole_words(pattern))
 
     named = [(label, tuple(keywords.split("|")), confidence, whole(phrasing.replace("{name}", f"(?:{name})")), None)
              for confidence, phrasing in PHRASINGS for label, (keywords, name) in LICENSES.items()]
@@ -213,11 +219,16 @@ def scan_words(text: str, rules: list[Rule]) -> list[Detection]:
             version = match.groupdict().get("version")
             label = rule.label + (f"-{version.replace(' ', '.')}" if version else "")
             found.append((rule.priority, Detection(first - 1, last, label, rule.confidence)))
+    # No accepted span holds another, so both their starts and their ends ascend.
     accepted: list[Detection] = []
     for _, new in sorted(found, key=lambda f: (f[0], f[1])):
-        if not any(old.start <= new.start and new.end <= old.end for old in accepted):
-            accepted = [old for old in accepted if not (new.start <= old.start and old.end <= new.end)] + [new]
-    return sorted(accepted)
+        after = bisect_right(accepted, new.start, key=lambda d: d.start)
+        if after and accepted[after - 1].end >= new.end:
+            continue
+        first = bisect_left(accepted, new.start, key=lambda d: d.start)
+        last = max(first, bisect_right(accepted, new.end, key=lambda d: d.end))
+        accepted[first:last] = [new]
+    return accepted
 
 
 RESULT = ("n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -234,7 +245,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         anchors = np.frombuffer(b"".join(a.encode() for a in _ANCHORS), np.uint8)
         limits = np.cumsum([0, *map(len, _ANCHORS)])
         anchors = np.sort(W.Block(0, anchors, limits).hashes(limits[:-1], limits[1:]))
-        phrases = [(re.compile(rf"(?<!\S)(?={re.escape(p)}(?!\S))"), label) for p, label in BASE_PHRASES.items()]
+        phrases = [(re.compile(rf"(?=({_whole_words(re.escape(p))}))"), label) for p, label in BASE_PHRASES.items()]
         arrow = to_arrow_schema(schema)
         for batch in batches:
             for block in W.blocks(batch.column(1)):
@@ -249,7 +260,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                     data, base = low.text(row), int(low.bounds[row])
                     joined = b" ".join(data[s - base:e - base] for s, e in zip(
                         starts[span].tolist(), ends[span].tolist(), strict=True)).decode()
-                    base_found = [(joined.count(" ", 0, m.start()), label)
+                    spaces = np.flatnonzero(np.array(list(joined)) == " ")
+                    base_found = [(int(np.searchsorted(spaces, m.start())), label)
                                   for phrase, label in phrases for m in phrase.finditer(joined)]
                     detected = scan_words(joined, rules)
                     places = [place for place, _ in base_found]

@@ -28,9 +28,9 @@ from pyspark.sql import DataFrame
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^'\">]|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<more>(?:[^=>]|=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>][^\s>]*)?)*+)>"
     r"|<[!?/][^>]*>", re.I | re.S)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))""", re.I)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
@@ -70,9 +70,17 @@ def _marks(tag: str, attributes: str, parent: Element) -> frozenset[str]:
         return frozenset((tag,))
     if tag in ("html", "body", "article", "main") or "=" not in attributes:
         return frozenset()
-    words = re.split(r"[^a-z]+", " ".join("".join(m) for m in _NAMES.findall(attributes)).lower())
-    marks = _BOILERPLATE_WORDS.intersection(words)
-    return marks - {"header"} if "header" in marks and _inside(parent, "article", "main") else marks
+    inside = _inside(parent, "article", "main")
+    words: set[str] = set()
+    names = [(name.lower(), re.split(r"[^a-z]+", "".join(value).lower())) for name, *value in _NAMES.findall(attributes)]
+    section = tag != "div" or any(name == "class" and "section" in value for name, value in names)
+    for name, value in names:
+        found = _BOILERPLATE_WORDS.intersection(value)
+        # Site generators name sections, headings and paragraphs of an article by their text.
+        if name != "id" or not inside or not section or len(found) > 1 or (
+                tag in ("div", "section") and _COMMENT_WORDS.issuperset(filter(None, value))):
+            words |= found
+    return frozenset(words - {"header"} if inside else words)
 
 
 def _upwards(element: Element | None) -> Iterator[Element]:

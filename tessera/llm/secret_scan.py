@@ -42,7 +42,8 @@ BASE_RULES = (
 
 # Shapes of widely used credentials, beside the general ones above.
 MORE_RULES = (
-    Rule("private_key", 1, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[^-]+-----END [A-Z ]{0,40}PRIVATE KEY-----",
+    # Encrypted keys begin with header lines, which hold single hyphens.
+    Rule("private_key", 2, r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[^-]++(?:-[^-]++){0,20}-----END [A-Z ]{0,40}PRIVATE KEY-----",
          hint="PRIVATE KEY-----"),
     Rule("json_token", 1, r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+", hint=".eyJ"),
     Rule("code_host", 1, r"gh[pousr]_[A-Za-z0-9]{36,}", hint="gh"),
@@ -85,10 +86,11 @@ def content_id(text: Column) -> Column:
 
 def scan_new_contents(versions: DataFrame, ledger: DataFrame | None = None,
                       rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The ledger rows (content, scanned, spans) of all contents in ``versions``.
+    """Ledger rows (content, scanned, spans) of the contents in ``versions`` that some rule
+    has not seen.
 
-    ``ledger`` holds earlier results. Contents that every rule has seen keep their row
-    unread; for others only the missing rules run, and spans of outdated ones go."""
+    ``ledger`` holds earlier results. Contents that every rule has seen are not read again;
+    for others only the missing rules run, and spans of outdated ones go."""
     names = F.array(*(F.lit(rule.name) for rule in rules))
     texts = versions.select(content_id(F.col("text")).alias("content"), F.coalesce("text", F.lit("")).alias("text"))
     if ledger is None:
@@ -112,11 +114,16 @@ def scan_new_contents(versions: DataFrame, ledger: DataFrame | None = None,
     return texts.select("content", names.alias("scanned"), F.array_sort(found).alias("spans"))
 
 
+def merge_ledgers(ledger: DataFrame, newer: DataFrame) -> DataFrame:
+    """The rows of both ledgers; a content in both has its ``newer`` row."""
+    return ledger.join(newer.select("content"), "content", "left_anti").unionByName(newer)
+
+
 def find_secrets(versions: DataFrame, ledger: DataFrame) -> DataFrame:
     """Every row of ``versions`` with the ``secret_spans`` of its content."""
-    found = ledger.where(F.size("spans") > 0).select("content", F.col("spans").alias("secret_spans"))
-    return (versions.drop("secret_spans").withColumn("content", content_id(F.col("text")))
-            .join(found, "content", "left").drop("content")
+    found = ledger.where(F.size("spans") > 0).select(F.col("content").alias("_content_id"), F.col("spans").alias("secret_spans"))
+    return (versions.drop("secret_spans").withColumn("_content_id", content_id(F.col("text")))
+            .join(found, "_content_id", "left").drop("_content_id")
             .withColumn("secret_spans", F.coalesce("secret_spans", F.array().cast(_SPAN))))
 
 

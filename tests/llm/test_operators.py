@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import (ann_tree, license_scan, line_dedup, line_quality, main_text, near_duplicates, packing,
+from tessera.llm import (ann_tree, jobs, license_scan, line_dedup, line_quality, main_text, near_duplicates, packing,
                          piece_coding, secret_scan, toxicity)
 from tessera.llm import words as W
 
@@ -135,6 +135,18 @@ def test_secret_spans_equal_plain_matches_and_old_contents_are_not_read_again(sp
     assert secret_scan.scan_new_contents(empty).count() == 0
 
 
+def test_an_earlier_ledger_is_carried_on(spark, tmp_path):
+    key = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00\n\nMIIabc\n-----END RSA PRIVATE KEY-----"
+    old = frame(spark, ["x " + "deadbeef" * 3, "plain words"])
+    both = frame(spark, ["x " + "deadbeef" * 3, "plain words", key]).withColumn("content", F.lit("own"))
+    jobs.secret_ledger(spark, old, path=str(tmp_path / "one"))
+    ledger = jobs.secret_ledger(spark, both, str(tmp_path / "one"), str(tmp_path / "two"))
+    assert spark.read.parquet(str(tmp_path / "two-new")).count() == 1 and ledger.count() == 3
+    got = {r.doc_id: r for r in secret_scan.find_secrets(both, ledger).collect()}
+    assert [s.kind for s in got[2].secret_spans] == ["private_key"] and got[2].content == "own"
+    assert [s.kind for s in got[0].secret_spans] == ["hex"] and not got[1].secret_spans
+
+
 # ---- packing
 
 @pytest.mark.parametrize("size", [16, 300])
@@ -256,6 +268,27 @@ def test_licenses_by_short_name_identifier_and_wording(spark):
     assert dict(zip(LICENSE_TEXTS, (got[k] for k in range(len(got))), strict=True)) == LICENSE_TEXTS
 
 
+def test_base_phrases_equal_a_plain_count(spark):
+    draw = random.Random(4)
+    parts = ["gnu", "general", "public", "license", "Apache", "License", "cc", "by", "MIT", "x"]
+    texts = ["".join(draw.choice(parts) + draw.choice((" ", " ", "-", "\n", "\u00a0", "\u2003", "\x1f")) for _ in range(60))
+             for _ in range(60)] + ["see the\u00a0MIT License", "cc by cc by"]
+    rows = {r.doc_id: r for r in license_scan.scan_licenses(frame(spark, texts)).collect()}
+    for k, text in enumerate(texts):
+        said = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text))
+        places = [(at, label) for phrase, label in license_scan.BASE_PHRASES.items() for at in range(len(said))
+                  if said[at:at + len(phrase.split())] == phrase.split()]
+        assert (rows[k].n_words, rows[k].n_base, rows[k].base_labels) == (
+            len(said), len(places), ",".join(sorted({label for _, label in places})))
+        assert (rows[k].first_word, rows[k].last_word) == (min(places, default=(None,))[0], max(places, default=(None,))[0])
+
+
+def test_many_detections_take_time_in_proportion():
+    rules, text = license_scan.build_rules(), "licensed under the mit license see apache license version 2 0 or "
+    found = license_scan.scan_words((text * 15_000).strip(), rules)
+    assert len(found) >= 30_000 and all(a.start < b.start and a.end < b.end for a, b in zip(found, found[1:]))
+
+
 def test_license_keywords_hide_no_match():
     rules = license_scan.build_rules()
     open_rules = [rule._replace(keywords=("",)) for rule in rules]
@@ -291,6 +324,13 @@ def test_wrappers_of_the_main_text_stay(page):
     assert main_text.main_text(html).split("\n") == ["Title", *re.findall("<p>(.*?)</p>", LONG_TEXT)]
 
 
+def test_ids_and_quotes_in_an_article():
+    page = ("<body><nav id=menu>Home</nav><article><h2 id='search'>Search</h2><section id='related-work'><p>Others.</p></section>"
+            "<p id='sharing-data'>We share.</p><p data-n=o'brien>Tail text.</p><p title='a > b' class=\"it's\">Quoted.</p>"
+            "<div id=comments>Nice!</div><div class=share>Share</div></article></body>")
+    assert main_text.main_text(page) == "Search\nOthers.\nWe share.\nTail text.\nQuoted."
+
+
 def test_quality_measures_and_verdicts(spark, odd, empty):
     good = [" ".join(made_up_words(k, 30)) + ".\n" + " ".join(made_up_words(-k - 1, 20)) + "." for k in range(40)]
     poor = [" ".join(w + "***" for w in made_up_words(f"p{k}", 40)) for k in range(40)]
