@@ -17,16 +17,25 @@ def _documents(docs: DataFrame, columns: list[str]) -> DataFrame:
     return docs.select(*columns)
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but those that operators read under names that no operator
+    uses, so that none replaces them."""
+    read = ("doc_id", "text", "source")
+    return docs.toDF(*(c if c in read else f"_own_{k}" for k, c in enumerate(docs.columns)))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     model = line_quality.train_line_model(docs, load(spark, sf_dir, "labels"))
-    return line_quality.judge_quality(docs, model).where("kept").select(*docs.columns)
+    own = _aside(docs)
+    return line_quality.judge_quality(own, model).where("kept").select(*own.columns).toDF(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that many sites share; those left without any text go."""
-    left = line_dedup.drop_repeated_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
-    return _documents(left, docs.columns)
+    own = _aside(docs)
+    left = line_dedup.drop_repeated_lines(own).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    return _documents(left.select(*own.columns).toDF(*docs.columns), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
