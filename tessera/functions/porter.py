@@ -2,9 +2,8 @@
 
 A small per-token helper: Spark calls it once per distinct token (see
 ``tessera.functions.text.stem_dictionary``), never per occurrence. It follows the
-published algorithm with the two changes that the widely used published
-implementations make: step 2 maps ``bli`` to ``ble`` (instead of ``abli`` to
-``able``) and adds ``logi`` to ``log``; words of one or two letters are left alone.
+rules as first published, without the later ones for ``bli`` and ``logi``; words of one
+or two letters are left alone.
 """
 
 from __future__ import annotations
@@ -13,10 +12,10 @@ from __future__ import annotations
 # each family, as (suffix, replacement).
 STEP2 = [
     ("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"),
-    ("izer", "ize"), ("bli", "ble"), ("alli", "al"), ("entli", "ent"), ("eli", "e"),
+    ("izer", "ize"), ("abli", "able"), ("alli", "al"), ("entli", "ent"), ("eli", "e"),
     ("ousli", "ous"), ("ization", "ize"), ("ation", "ate"), ("ator", "ate"),
     ("alism", "al"), ("iveness", "ive"), ("fulness", "ful"), ("ousness", "ous"),
-    ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"), ("logi", "log"),
+    ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble"),
 ]
 STEP3 = [
     ("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"), ("ical", "ic"),

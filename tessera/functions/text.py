@@ -33,16 +33,25 @@ def default_stopwords(spark: SparkSession | None = None) -> list[str]:
     return list(ENGLISH_STOPWORDS)
 
 
+def _raw_tokens(text: Column) -> Column:
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 1), F.lower)
+
+
+def _is_kept(token: Column) -> Column:
+    return ((F.length(token) <= MAX_TOKEN_LENGTH)
+            & (F.length(token) - F.length(F.translate(token, "0123456789", "")) <= MAX_TOKEN_DIGITS)
+            & ~token.rlike(REPEAT_PATTERN))
+
+
 def tokens(text: Column) -> Column:
     """Kept lower-case tokens of ``text`` in order, repeats kept; [] for null text."""
-    raw = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 1)
-    kept = F.filter(
-        F.transform(raw, F.lower),
-        lambda t: (F.length(t) <= MAX_TOKEN_LENGTH)
-        & (F.length(t) - F.length(F.translate(t, "0123456789", "")) <= MAX_TOKEN_DIGITS)
-        & ~t.rlike(REPEAT_PATTERN),
-    )
-    return F.coalesce(kept, F.array().cast("array<string>"))
+    return F.coalesce(F.filter(_raw_tokens(text), _is_kept), F.array().cast("array<string>"))
+
+
+def tokens_in_place(text: Column) -> Column:
+    """Like ``tokens``, but with null in the place of every dropped token, so that elements
+    match the text's runs of letters and digits one to one."""
+    return F.transform(_raw_tokens(text), lambda t: F.when(_is_kept(t), t))
 
 
 def without_stopwords(token_array: Column, stopwords: Iterable[str]) -> Column:
@@ -58,7 +67,8 @@ def is_stopword(token: Column, stopwords: Iterable[str]) -> Column:
     return token.isin(words) if words else F.lit(False)
 
 
-def _cached_stemmer():
+def cached_stemmer():
+    """A stemming function that remembers the words it has seen."""
     cache: dict[str, str] = {}
 
     def stem_word(word):
@@ -71,12 +81,12 @@ def _cached_stemmer():
 
 @F.pandas_udf(T.StringType())
 def _stem_series(words: pd.Series) -> pd.Series:
-    return words.map(_cached_stemmer())
+    return words.map(cached_stemmer())
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def _stem_arrays(arrays: pd.Series) -> pd.Series:
-    stem_word = _cached_stemmer()
+    stem_word = cached_stemmer()
     return arrays.map(lambda a: None if a is None else [stem_word(w) for w in a])
 
 

@@ -36,9 +36,9 @@ def _by_voxel_group(slabs: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("channel", "values"))).alias("ch"))
 
 
-def softmax_masks(slabs: DataFrame, threshold: float = 0.25) -> DataFrame:
-    """Per voxel softmax over channels; 1.0 where the probability is >= threshold.
-    Several channels may be on; a voxel with any NaN logit is off everywhere."""
+def softmax(slabs: DataFrame) -> DataFrame:
+    """Slabs with each voxel's softmax over channels; NULL everywhere in a voxel with a
+    NaN or missing logit."""
     grouped = _by_voxel_group(slabs)
     n = F.size(F.element_at("ch", 1)["values"])
 
@@ -47,15 +47,20 @@ def softmax_masks(slabs: DataFrame, threshold: float = 0.25) -> DataFrame:
         top = F.array_max(vals)
         total = F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + F.exp(v - top))
         bad = F.exists(vals, lambda v: F.isnan(v) | v.isNull())
-        return F.transform(vals, lambda v: F.when(bad, F.lit(0.0))
-                           .when(F.exp(v - top) / total >= threshold, F.lit(1.0))
-                           .otherwise(F.lit(0.0)))
+        return F.transform(vals, lambda v: F.when(~bad, F.exp(v - top) / total))
 
-    per = grouped.withColumn("_m", F.transform(F.sequence(F.lit(0), n - 1), per_voxel))
-    channels = per.select("run_id", "case_id", "z", "nx", "ny", "_m",
+    per = grouped.withColumn("_p", F.transform(F.sequence(F.lit(0), n - 1), per_voxel))
+    channels = per.select("run_id", "case_id", "z", "nx", "ny", "_p",
                           F.posexplode(F.transform("ch", lambda c: c["channel"])).alias("k", "channel"))
     return channels.select("run_id", "case_id", "channel", "z", "nx", "ny",
-                           F.transform("_m", lambda m: F.get(m, F.col("k"))).alias("values"))
+                           F.transform("_p", lambda p: F.get(p, F.col("k"))).alias("values"))
+
+
+def softmax_masks(slabs: DataFrame, threshold: float = 0.25) -> DataFrame:
+    """Per voxel softmax over channels; 1.0 where the probability is >= threshold.
+    Several channels may be on; a voxel with any NaN logit is off everywhere."""
+    return softmax(slabs).withColumn("values", F.transform(
+        "values", lambda p: F.when(p >= threshold, F.lit(1.0)).otherwise(F.lit(0.0))))
 
 
 def merge_masks(masks: DataFrame, codes: Sequence[int] = (0, 1, 2, 3)) -> DataFrame:

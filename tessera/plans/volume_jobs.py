@@ -212,6 +212,23 @@ def tumour_volumes(spark: SparkSession, folder: str) -> DataFrame:
                                     _load(spark, folder, "scan_grids"))
 
 
+def class_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tissue classes four-class models mistake for which."""
+    return evaluation.class_confusion(masks.merge_masks(_cls_masks(spark, folder)), _label_slabs(spark, folder),
+                                      _codes(spark, folder))
+
+
+def tune_mask_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """The threshold of the best mean Dice per run and class, also judged on cases not used
+    to choose it."""
+    logits = _load(spark, folder, "logit_slabs")
+    regions = masks.logit_slabs(logits, "reg").withColumn("values", F.transform(
+        "values", lambda v: F.when(~F.isnan(v), masks.sigmoid(v))))
+    classes = masks.softmax(masks.logit_slabs(logits, "cls")).where(F.col("channel") != 0)
+    return (evaluation.tune_thresholds(regions, _region_truth(spark, folder), 0.5)
+            .unionByName(evaluation.tune_thresholds(classes, _class_truth(spark, folder), 0.25)))
+
+
 def dice_per_class(spark: SparkSession, folder: str) -> DataFrame:
     """Mean Dice per run and channel over cases."""
     return evaluation.dice_per_class(_dice_rows(spark, folder))

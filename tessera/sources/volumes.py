@@ -34,25 +34,24 @@ def coding_of(case_id: Column) -> Column:
     return expr
 
 
-def _array_fingerprint(values: Column, field: str) -> Column:
-    """Two hashes of a struct that ends in an array. Hashes skip nulls, so the places of
-    null elements are hashed beside it."""
-    last = values.getField(field)
-    nulls = F.xxhash64(F.size(last), F.transform(last, lambda v: v.isNull()))
-    return F.struct(F.xxhash64(values).alias("h1"), F.hash(values).alias("h2"), nulls.alias("h3"))
+def slab_headers(slabs: DataFrame, keys: list[str], values: str) -> DataFrame:
+    """(keys..., nx, ny, length, conflict) per slab key; ``conflict`` is 1 when copies of the
+    slab differ. Only sizes and hashes are shuffled, never the values.
 
+    Hashes skip nulls, so the places of null elements are hashed beside them."""
+    whole = F.struct("nx", "ny", values)
+    hashes = {"_h1": F.xxhash64(whole), "_h2": F.hash(whole),
+              "_h3": F.xxhash64(F.size(values), F.transform(values, lambda v: v.isNull()))}
+    differing = F.greatest(*[(F.min(h) != F.max(h)).cast("int") for h in hashes])
+    return (slabs.select(*keys, "nx", "ny", F.size(values).alias("length"), *[h.alias(n) for n, h in hashes.items()])
+            .groupBy(*keys).agg(*[F.max(c).alias(c) for c in ("nx", "ny", "length")], differing.alias("conflict")))
 
-def distinct_slabs(slabs: DataFrame, keys: list[str], values: str) -> DataFrame:
-    """One row per slab key with ``n_copies_differing`` > 1 when copies disagree.
 
-    Exact copies collapse in map-side partial aggregation before any shuffle."""
-    header = [c for c in ("nx", "ny") if c in slabs.columns]
-    fp = _array_fingerprint(F.struct(*[F.col(c) for c in header + [values]]), values)
-    versions = (slabs.withColumn("_fp", fp).groupBy(*keys, "_fp")
-                .agg(*[F.any_value(c).alias(c) for c in header + [values]]))
-    return versions.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_versions"),
-        *[F.any_value(c).alias(c) for c in header + [values]])
+def slabs_of_cases(slabs: DataFrame, cases: DataFrame, keys: list[str], values: str) -> DataFrame:
+    """One row per slab key of the given cases, whose copies are all alike. Joining and
+    grouping both go by case, so values are shuffled once at most."""
+    return (slabs.join(cases, "case_id", "left_semi").groupBy(*keys)
+            .agg(*[F.any_value(c).alias(c) for c in ("nx", "ny", values)]))
 
 
 def validate_image_slabs(scan_slabs: DataFrame, scan_grids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,13 +62,13 @@ def validate_image_slabs(scan_slabs: DataFrame, scan_grids: DataFrame) -> tuple[
     differ, a slab's length is not nx*ny, nx or ny disagree with its grid, a
     modality's slices are not exactly 0..nz-1, or it has no grid.
     """
-    slabs = distinct_slabs(scan_slabs, ["case_id", "modality", "z"], "pixels")
+    keys = ["case_id", "modality", "z"]
     grids = scan_grids.select("case_id", F.col("nx").alias("g_nx"), F.col("ny").alias("g_ny"),
                               F.col("nz").alias("g_nz"))
-    checked = slabs.join(grids, "case_id", "left")
+    checked = slab_headers(scan_slabs, keys, "pixels").join(grids, "case_id", "left")
     per_modality = checked.groupBy("case_id", "modality").agg(
-        F.max((F.col("n_versions") > 1).cast("int")).alias("conflict"),
-        F.max((F.size("pixels") != F.col("nx") * F.col("ny")).cast("int")).alias("bad_length"),
+        F.max("conflict").alias("conflict"),
+        F.max((F.col("length") != F.col("nx") * F.col("ny")).cast("int")).alias("bad_length"),
         F.max(((F.col("nx") != F.col("g_nx")) | (F.col("ny") != F.col("g_ny"))).cast("int"))
         .alias("shape"),
         F.max(F.col("g_nz").isNull().cast("int")).alias("no_grid"),
@@ -91,7 +90,7 @@ def validate_image_slabs(scan_slabs: DataFrame, scan_grids: DataFrame) -> tuple[
     verdict = per_case.select("case_id", reasons.alias("reasons"))
     rejected = verdict.where(F.size("reasons") > 0)
     accepted_cases = verdict.where(F.size("reasons") == 0).select("case_id")
-    accepted = (slabs.join(accepted_cases, "case_id", "left_semi")
+    accepted = (slabs_of_cases(scan_slabs, accepted_cases, keys, "pixels")
                 .select("case_id", "modality", channel_of(F.col("modality")).alias("channel"),
                         "z", "nx", "ny", "pixels"))
     return accepted, rejected
@@ -105,15 +104,15 @@ def validate_label_slabs(label_slabs: DataFrame, scan_grids: DataFrame | None =
     other than nx*ny, nx or ny disagreeing with the grid, a slice outside 0..nz-1 and
     a missing grid. Missing label slices are allowed (their voxels are absent).
     """
-    slabs = distinct_slabs(label_slabs, ["case_id", "z"], "labels")
-    checks = [F.max((F.col("n_versions") > 1).cast("int")).alias("conflict")]
+    slabs = slab_headers(label_slabs, ["case_id", "z"], "labels")
+    checks = [F.max("conflict").alias("conflict")]
     if scan_grids is not None:
         slabs_g = slabs.join(scan_grids.select("case_id", F.col("nx").alias("g_nx"),
                                                F.col("ny").alias("g_ny"),
                                                F.col("nz").alias("g_nz")), "case_id", "left")
         checks += [
             F.max(F.col("g_nz").isNull().cast("int")).alias("no_grid"),
-            F.max((F.size("labels") != F.col("nx") * F.col("ny")).cast("int")).alias("bad_length"),
+            F.max((F.col("length") != F.col("nx") * F.col("ny")).cast("int")).alias("bad_length"),
             F.max(((F.col("nx") != F.col("g_nx")) | (F.col("ny") != F.col("g_ny"))
                    | (F.col("z") < 0) | (F.col("z") >= F.col("g_nz"))).cast("int")).alias("shape")]
     else:
@@ -125,8 +124,7 @@ def validate_label_slabs(label_slabs: DataFrame, scan_grids: DataFrame | None =
                                  for c in per_case.columns if c != "case_id"]),
                        lambda r: r.isNotNull())
     verdict = per_case.select("case_id", reasons.alias("reasons"))
-    accepted = slabs.join(verdict.where(F.size("reasons") == 0), "case_id", "left_semi") \
-        .select("case_id", "z", "nx", "ny", "labels")
+    accepted = slabs_of_cases(label_slabs, verdict.where(F.size("reasons") == 0), ["case_id", "z"], "labels")
     return accepted, verdict.where(F.size("reasons") > 0)
 
 

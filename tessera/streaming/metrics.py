@@ -1,13 +1,12 @@
 """Live training history: epoch history and record epochs kept up to date as
 training logs stream in.
 
-Every micro-batch is first stored as it came (``raw/batch=<id>``), then the history
-and record epochs of the runs it touches are recomputed from all stored rows of
-those runs and written over those runs' partitions only. Rows of a run arriving
-late, or replayed, simply change the recomputed values, so the tables always equal
-the batch jobs over everything received. A replayed micro-batch (after a stop)
-rewrites the same partitions with the same content, so nothing is lost or counted
-twice.
+Spark's keyed state holds the distinct log rows of every run and epoch. A micro-batch
+hands on only the epochs that it adds rows to, each with all its rows, and their new
+history is written to a folder named by the batch id; the newest batch of an epoch
+counts. Late and replayed rows simply change an epoch once more, so the tables always
+equal the batch jobs over everything received. A micro-batch repeated after a stop
+rewrites its folder with the same content.
 """
 
 from __future__ import annotations
@@ -17,25 +16,27 @@ from pyspark.sql import functions as F
 
 from tessera.operators import training_logs
 
+HISTORY_SCHEMA = ("epoch int, loss double, dice double, tc double, wt double, et double, val_loss double, "
+                  "seconds double, batch long, run_id string")
 
-def _overwrite_runs(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(path))
+
+def changed_epochs(metrics_stream: DataFrame) -> DataFrame:
+    """(run_id, epoch, rows): all distinct log rows of each epoch that a micro-batch adds to."""
+    return metrics_stream.groupBy("run_id", "epoch").agg(
+        F.collect_set(F.struct("step", "name", "value", "logged_at")).alias("rows"))
 
 
 def history_updater(spark: SparkSession, out: str):
     """The foreachBatch function maintaining ``history`` and ``best_epochs`` under ``out``."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/raw/batch={batch_id}")
-        runs = spark.read.parquet(f"{out}/raw/batch={batch_id}").select("run_id").distinct()
-        raw = spark.read.parquet(f"{out}/raw").drop("batch")
-        touched = raw.join(F.broadcast(runs), "run_id", "left_semi")
-        history = training_logs.epoch_history(touched)
-        history.persist()
-        _overwrite_runs(history, f"{out}/history")
-        _overwrite_runs(training_logs.best_epochs(history), f"{out}/best_epochs")
-        history.unpersist()
+        folder = f"{out}/history/batch={batch_id}"
+        history = training_logs.epoch_history(batch.select("run_id", "epoch", F.inline("rows")))
+        history.write.mode("overwrite").partitionBy("run_id").parquet(folder)
+        runs = read_history(spark, out, batch_id).select("run_id").distinct()
+        touched = read_history(spark, out).join(F.broadcast(runs), "run_id", "left_semi")
+        (training_logs.best_epochs(touched).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(f"{out}/best_epochs"))
 
     return update
 
@@ -43,12 +44,18 @@ def history_updater(spark: SparkSession, out: str):
 def run_stream(spark: SparkSession, metrics_stream: DataFrame, out: str,
                available_now: bool = True):
     """Start the stream; with ``available_now`` it processes what is there and stops."""
-    writer = (metrics_stream.writeStream.foreachBatch(history_updater(spark, out))
+    writer = (changed_epochs(metrics_stream).writeStream.outputMode("update")
+              .foreachBatch(history_updater(spark, out))
               .option("checkpointLocation", f"{out}/_progress"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def read_history(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/history").select(
-        "run_id", "epoch", "loss", "dice", "tc", "wt", "et", "val_loss", "seconds")
+def read_history(spark: SparkSession, out: str, batch_id: int | None = None) -> DataFrame:
+    """The history as it stands, or only the epochs that one micro-batch changed."""
+    columns = ["loss", "dice", "tc", "wt", "et", "val_loss", "seconds"]
+    written = spark.read.schema(HISTORY_SCHEMA).parquet(f"{out}/history")
+    if batch_id is not None:
+        written = written.where(F.col("batch") == batch_id)
+    return (written.groupBy("run_id", "epoch").agg(F.max_by(F.struct(*columns), "batch").alias("newest"))
+            .select("run_id", "epoch", *[f"newest.{c}" for c in columns]))
