@@ -62,4 +62,5 @@ def test_default_threshold_gives_the_known_dice(spark, data_dir):
 
 def test_shares_of_a_true_class_sum_to_one(spark, data_dir):
     rows = volume_jobs.class_confusion(spark, f"{data_dir}/sf0.1").groupBy("run_id", "true_class").sum("share_of_true")
-    assert {r[2] for r in rows.collect()} == {pytest.approx(1)}
+    sums = [r[2] for r in rows.collect()]
+    assert sums and sums == pytest.approx([1.0] * len(sums))
