@@ -95,7 +95,8 @@ def _after(last_key: Column, last_doc: Column) -> Column:
 
 def diversified_top_k(scores: DataFrame, documents: DataFrame, k: int = 10,
                       threshold: float = 0.5, batch: int = 100,
-                      materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                      materialize: Callable[[DataFrame], DataFrame] | None = None,
+                      rescore: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """(query, rank, doc_id, score, title): per query the greedy walk over titled
     candidates in rank order, keeping a hit unless it is redundant with one already
     kept, stopping at ``k``.
@@ -108,13 +109,19 @@ def diversified_top_k(scores: DataFrame, documents: DataFrame, k: int = 10,
     rounds, and the whole candidate list is considered however deep. Each round only
     touches queries still short of ``k``. ``materialize`` (for example
     ``DataFrame.checkpoint``) cuts lineage between rounds.
+
+    ``scores`` may hold only the first ``batch`` titled candidates of each query (or a few
+    more) when ``rescore`` gives all candidates of the queries (query) it is called with.
     """
     materialize = materialize or (lambda df: df)
-    titled = (scores.join(documents.where(F.col("title").isNotNull()).select("doc_id", "title"),
-                          "doc_id")
-              .select("query", "doc_id", "score", "title",
-                      order_key(F.col("score")).alias("score_key")))
-    titled = materialize(titled)
+
+    def with_titles(candidates: DataFrame) -> DataFrame:
+        return (candidates.join(documents.where(F.col("title").isNotNull()).select("doc_id", "title"),
+                                "doc_id")
+                .select("query", "doc_id", "score", "title",
+                        order_key(F.col("score")).alias("score_key")))
+
+    titled = materialize(with_titles(scores))
     hit = lambda c: F.struct(c["score_key"].alias("score_key"), c["doc_id"].alias("doc_id"),
                              c["score"].alias("score"), c["title"].alias("title"))
     empty_kept = F.array().cast("array<struct<score_key:double,doc_id:string,score:double,"
@@ -158,7 +165,8 @@ def diversified_top_k(scores: DataFrame, documents: DataFrame, k: int = 10,
             state = active
             break
         size = min(size * 2, 1000)
-        pool = (titled.join(active.select("query", "kept", "last_key", "last_doc"), "query")
+        unread = titled if rescore is None else with_titles(rescore(active.select("query")))
+        pool = (unread.join(active.select("query", "kept", "last_key", "last_doc"), "query")
                 .where(_after(F.col("last_key"), F.col("last_doc")))
                 .where(~F.exists("kept", lambda y: redundant(y["title"], F.col("title"), threshold)))
                 .select("query", "doc_id", "score", "title", "score_key"))

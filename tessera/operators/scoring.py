@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dph import dph
+from tessera.operators.ranking import order_key
 
 
 def corpus_scalars(corpus: DataFrame) -> tuple[int, float | None]:
@@ -30,12 +33,67 @@ def dph_term_scores(postings: DataFrame, lengths: DataFrame, term_stats: DataFra
     return joined.select("term", "doc_id", score.alias("score"))
 
 
-def query_scores(analysed_queries: DataFrame, term_scores: DataFrame) -> DataFrame:
-    """(query, doc_id, score): sum of the scores of the query's distinct terms found in
-    the document, over the query's term count with repeats. Documents matching no
-    term are absent; -Infinity propagates."""
-    query_terms = analysed_queries.where(F.col("n_terms") > 0).select(
+def query_terms(analysed_queries: DataFrame) -> DataFrame:
+    """(query, n_terms, term): the distinct terms of every query beside its term count
+    with repeats."""
+    return analysed_queries.where(F.col("n_terms") > 0).select(
         "query", "n_terms", F.explode(F.array_distinct("terms")).alias("term"))
-    return (query_terms.join(term_scores, "term")
+
+
+def by_document(term_scores: DataFrame) -> DataFrame:
+    """Term scores with all those of a document in one partition. Query terms that are
+    broadcast meet them there, so candidates are summed without a shuffle: there are many
+    more of them than of term scores and query terms together."""
+    return term_scores.repartition(int(term_scores.sparkSession.conf.get("spark.sql.shuffle.partitions")), "doc_id")
+
+
+def query_scores(terms: DataFrame, term_scores: DataFrame) -> DataFrame:
+    """(query, doc_id, score): sum of the scores of the query's distinct terms (see
+    ``query_terms``) found in the document, over the query's term count with repeats.
+    Documents matching no term are absent; -Infinity propagates."""
+    return (term_scores.join(terms, "term")
             .groupBy("query", "doc_id")
             .agg((F.sum("score") / F.max("n_terms")).alias("score")))
+
+
+# Room for rounding when sums of term scores are compared with a bound.
+BOUND_SLACK = 1e-6
+
+
+def best_scores(terms: DataFrame, term_scores: DataFrame, depth: int,
+                materialize: Callable[[DataFrame], DataFrame] = lambda df: df,
+                small: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """The rows of ``query_scores`` for each query's ``depth`` best candidates and the next.
+
+    The best documents of each single term are scored in full for the queries that use it.
+    The last of a query's ``depth`` best among them is a floor: no document ranked below it
+    is needed. A document's score is at most its score for one term plus the largest scores
+    of the query's other terms, so most candidates are left out before they are summed, and
+    the rest as soon as they are. A query with fewer such documents has no other candidates,
+    and no floor. ``small`` marks frames with a few rows per query for broadcasting."""
+    depth = depth + 1  # one to spare, as sums may differ in their last digits
+    first = Window.partitionBy("term").orderBy(F.desc("score"), "doc_id")
+    leaders = materialize(term_scores.withColumn("place", F.row_number().over(first)).where(F.col("place") <= depth))
+    most = leaders.groupBy("term").agg(F.greatest(F.max("score"), F.lit(0.0)).alias("most"))
+    seeds = terms.join(leaders, "term").select("query", "doc_id").distinct()
+    asked = seeds.join(terms, "query")
+    sums = (term_scores.join(asked, ["term", "doc_id"]).groupBy("query", "doc_id")
+            .agg((F.sum("score") / F.max("n_terms")).alias("score")))
+    in_order = Window.partitionBy("query").orderBy(F.desc("key"), "doc_id")
+    floors = (sums.select("query", "doc_id", order_key(F.col("score")).alias("key"))
+              .withColumn("place", F.row_number().over(in_order)).where(F.col("place") == depth)
+              .select("query", F.col("key").alias("floor"), F.col("doc_id").alias("floor_doc")))
+    bounded = terms.join(most, "term")
+    reach = materialize(
+        bounded.join(bounded.groupBy("query").agg(F.sum("most").alias("total")), "query").join(floors, "query", "left")
+        .select("query", "term", "n_terms", "floor", "floor_doc",
+                (F.col("floor") * F.col("n_terms") - (F.col("total") - F.col("most")) - BOUND_SLACK).alias("least")))
+    promising = term_scores.join(small(reach.select("query", "term", "n_terms", "least")), "term").where(
+        F.col("least").isNull() | (F.greatest("score", F.lit(0.0)) >= F.col("least")))
+    summed = promising.groupBy("query", "doc_id").agg((F.sum("score") / F.max("n_terms")).alias("score"))
+    key, floor = F.col("key"), F.col("floor")
+    return (summed.withColumn("key", order_key(F.col("score")))
+            .join(small(reach.select("query", "floor", "floor_doc").distinct()), "query")
+            .where(floor.isNull() | (key > floor) | ((key == floor) & (F.col("doc_id") <= F.col("floor_doc"))))
+            .withColumn("place", F.row_number().over(in_order)).where(F.col("place") <= depth)
+            .select("query", "doc_id", "score"))
