@@ -41,6 +41,17 @@ def test_vocabulary_size_estimate_is_within_five_percent(spark, folder):
         assert abs(got[scope] - n) <= 0.05 * n, scope
 
 
+def test_vocabulary_size_estimate_has_a_small_plan(spark, folder):
+    plan = search_jobs.vocabulary_size_estimate(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert "approx_count_distinct" not in plan and len(plan) < 20_000
+
+
+def test_vocabulary_size_estimate_of_no_articles(spark, folder, monkeypatch):
+    records = tables.load(spark, folder, "articles").limit(0)
+    monkeypatch.setattr(search_jobs, "_records", lambda *_: records)
+    assert [(r.scope, r.n_terms) for r in search_jobs.vocabulary_size_estimate(spark, folder).collect()] == [("all", 0)]
+
+
 def test_frequent_terms_are_the_top_collection_frequencies(spark, folder):
     got = search_jobs.frequent_terms_estimate(spark, folder, k=20).collect()
     postings = search_jobs.term_frequencies(spark, folder)
