@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.masks import sigmoid
+from tessera.session import spread
 from tessera.sources.volumes import coding_of
 
 # Smoothing added to the denominator of the soft Dice loss.
@@ -26,11 +27,13 @@ def _sum(arr):
 
 
 def paired_slabs(pred: DataFrame, truth: DataFrame) -> DataFrame:
-    t = truth.select("case_id", "channel", "z", F.col("nx").alias("t_nx"),
-                     F.col("ny").alias("t_ny"), F.col("values").alias("t"))
-    joined = pred.join(t, ["case_id", "channel", "z"])
-    return joined.where((F.col("nx") == F.col("t_nx")) & (F.col("ny") == F.col("t_ny"))
-                        & (F.size("values") == F.size("t")))
+    """Predicted slabs beside the true ones (``t``) of the same place and size. Both sides are
+    shuffled: label files are tiny for what they hold, so Spark would take the truth of a whole
+    cohort for a small table and send it to every executor."""
+    place = ["case_id", "channel", "z", "nx", "ny", "length"]
+    p = spread(pred.withColumn("length", F.size("values")), *place)
+    t = truth.select(*place[:-1], F.size("values").alias("length"), F.col("values").alias("t"))
+    return p.join(spread(t, *place).hint("merge"), place).drop("length")
 
 
 def dice_per_case(pred: DataFrame, truth: DataFrame) -> DataFrame:

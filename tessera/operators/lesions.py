@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.evaluation import paired_slabs
+from tessera.session import spread
 
 _KEYS = ["run_id", "case_id", "channel"]
 
@@ -19,7 +20,7 @@ _KEYS = ["run_id", "case_id", "channel"]
 def _mask_pairs(pred: DataFrame, truth: DataFrame) -> DataFrame:
     """Slices with 1 for predicted voxels, 2 for true ones and 3 for both."""
     both = F.zip_with("values", "t", lambda p, t: (p + 2 * t).cast("tinyint"))
-    return paired_slabs(pred, truth).select(*_KEYS, "z", "nx", "ny", both.alias("masks"))
+    return spread(paired_slabs(pred, truth).select(*_KEYS, "z", "nx", "ny", both.alias("masks")), *_KEYS)
 
 
 def _volumes(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -145,5 +146,5 @@ def boundary_distances(pred: DataFrame, truth: DataFrame, grids: DataFrame) -> D
         return pa.table({k: table[k].slice(0, 1) for k in _KEYS} | {
             name: pa.array([v], pa.float64()) for name, v in zip(("hd95", "mean_distance"), got, strict=True)})
 
-    return _mask_pairs(pred, truth).join(spacing, "case_id").groupBy(*_KEYS).applyInArrow(
+    return _mask_pairs(pred, truth).join(F.broadcast(spacing), "case_id").groupBy(*_KEYS).applyInArrow(
         measure, "run_id string, case_id string, channel int, hd95 double, mean_distance double")
