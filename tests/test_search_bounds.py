@@ -4,9 +4,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tessera.operators import scoring
+from tessera.functions.text import stem_dictionary
+from tessera.operators import analysis, scoring
 from tessera.operators.ranking import order_key
 from tessera.plans import search
+from tessera.session import checkpointed
 
 N_DOCUMENTS = 600
 
@@ -52,3 +54,25 @@ def test_a_search_keeps_a_bounded_number_of_candidates(spark, monkeypatch):
     assert result.hits.count() == 10
     assert kept and max(kept) <= 21
     assert result.candidates.count() == N_DOCUMENTS
+
+
+def _exchanges(frame):
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+
+
+def test_candidates_are_summed_where_their_documents_are(spark):
+    scores = spark.createDataFrame([(t, f"d{i}", float(i)) for t in "ab" for i in range(30)],
+                                   "term string, doc_id string, score double")
+    terms = spark.createDataFrame([("a b", 2, "a"), ("a b", 2, "b")], "query string, n_terms int, term string")
+    best = scoring.best_scores(terms, checkpointed(scores), 5, checkpointed, F.broadcast)
+    assert not [e for e in _exchanges(best) if "(query#" in e and "doc_id#" in e]
+    assert _best(best, 5) == [("a b", rank, f"d{30 - rank}") for rank in range(1, 6)]
+
+
+def test_tokens_and_stems_are_counted_where_their_documents_are(spark):
+    documents = checkpointed(spark.createDataFrame([("d1", "mining gold", "gold mine")], "doc_id string, title string, body string"))
+    counts = analysis.counts_from_tokens(checkpointed(analysis.field_tokens(documents, ())))
+    postings = analysis.postings_from_counts(counts, checkpointed(stem_dictionary(counts)), 100)
+    assert not [e for e in _exchanges(postings) if "token#" in e or "term#" in e]
+    assert sorted(map(tuple, postings.collect())) == [("d1", "gold", 2), ("d1", "mine", 2)]
