@@ -56,6 +56,17 @@ def test_a_search_keeps_a_bounded_number_of_candidates(spark, monkeypatch):
     assert result.candidates.count() == N_DOCUMENTS
 
 
+def test_tasks_that_sum_candidates_grow_with_their_number(spark, monkeypatch):
+    monkeypatch.setattr(search, "MATCHES_PER_TASK", 40, raising=False)
+    lengths = spark.range(N_DOCUMENTS).select(F.format_string("d%04d", "id").alias("doc_id"), F.lit("t").alias("title"),
+                                              F.lit(10).alias("doc_length"))
+    postings = lengths.select("doc_id", F.lit("gold").alias("term"), F.lit(2).cast("long").alias("tf"))
+    lines = spark.createDataFrame([(1, "gold", None), (2, "gold mine", None)], "line_id long, query string, submitted_at timestamp")
+    found = search.score_queries(spark, lines, lengths, postings, search.SearchSettings()).candidates
+    assert found.rdd.getNumPartitions() == 2 * N_DOCUMENTS // 40
+    assert found.count() == 2 * N_DOCUMENTS
+
+
 def _exchanges(frame):
     plan = frame._jdf.queryExecution().executedPlan().toString()
     return [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
